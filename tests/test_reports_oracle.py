@@ -1,0 +1,51 @@
+"""Each store report against its DuckDB statement on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cadenza.plans import reports as r
+from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    (r.senior_employee, r.SENIOR_EMPLOYEE_SQL),
+    (r.invoices_by_country, r.INVOICES_BY_COUNTRY_SQL),
+    (r.top_invoice_totals, r.TOP_INVOICE_TOTALS_SQL),
+    (r.top_city, r.TOP_CITY_SQL),
+    (r.top_customer, r.TOP_CUSTOMER_SQL),
+    (r.genre_listeners, r.GENRE_LISTENERS_SQL),
+    (r.top_genre_artists, r.TOP_GENRE_ARTISTS_SQL),
+    (r.tracks_above_avg_length, r.TRACKS_ABOVE_AVG_LENGTH_SQL),
+    (r.customer_artist_spend, r.CUSTOMER_ARTIST_SPEND_SQL),
+    (r.top_genre_per_country, r.TOP_GENRE_PER_COUNTRY_SQL),
+    (r.top_customer_per_country, r.TOP_CUSTOMER_PER_COUNTRY_SQL),
+    (r.agent_revenue, r.AGENT_REVENUE_SQL),
+    (r.monthly_revenue_trend, r.MONTHLY_REVENUE_TREND_SQL),
+    (r.top_albums, r.TOP_ALBUMS_SQL),
+    (r.customers_without_purchase, r.CUSTOMERS_WITHOUT_PURCHASE_SQL),
+    (r.country_aov_rank, r.COUNTRY_AOV_RANK_SQL),
+    (r.genre_half_trend, r.GENRE_HALF_TREND_SQL),
+    (r.unsold_tracks, r.UNSOLD_TRACKS_SQL),
+    (r.playlist_genre_share, r.PLAYLIST_GENRE_SHARE_SQL),
+    (r.top_percentile_customers, r.TOP_PERCENTILE_CUSTOMERS_SQL),
+    (r.top_artist_cumulative_revenue, r.TOP_ARTIST_CUMULATIVE_REVENUE_SQL),
+    (r.cross_genre_buyers, r.CROSS_GENRE_BUYERS_SQL),
+    (r.employee_hierarchy, r.EMPLOYEE_HIERARCHY_SQL),
+    (r.order_size_distribution, r.ORDER_SIZE_DISTRIBUTION_SQL),
+    (r.media_type_share, r.MEDIA_TYPE_SHARE_SQL),
+    (r.every_year_customers, r.EVERY_YEAR_CUSTOMERS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_report_matches_sql(spark, sf01, fn, sql):
+    got = rows_of_spark(fn(spark, sf01))
+    want = rows_of_duck(duck(sf01), sql)
+    assert len(want) > 0
+    assert_same_rows(got, want, fn.__name__)
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+def test_report_on_odd_tables(spark, data_root, fn, sql):
+    odd = f"{data_root}/odd"
+    assert_same_rows(rows_of_spark(fn(spark, odd)), rows_of_duck(duck(odd), sql), fn.__name__)
