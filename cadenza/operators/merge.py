@@ -62,3 +62,17 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_dir: str, key:
     path = f"{table_dir.rstrip('/')}/v={target:010d}.{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, number: int) -> str | None:
+    """Write ``df`` as snapshot ``number`` unless that number is already committed (a replayed batch)."""
+    if number in {n for n, _ in _committed(spark, table_dir)}:
+        return current_snapshot(spark, table_dir)
+    path = f"{table_dir.rstrip('/')}/v={number:010d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Every committed snapshot folder, oldest first (for tables that append one folder per batch)."""
+    return [p for _, p in _committed(spark, table_dir)]
