@@ -64,3 +64,15 @@ def export_reports(spark: SparkSession, tables, out_dir: str | None = None, fail
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def export_reports_sql() -> str:
+    """Row counts of every report, from each report's own SQL."""
+    parts = []
+    for report in reports.REPORTS:
+        sql = getattr(reports, f"{report.__name__.upper()}_SQL").strip()
+        parts.append(f"SELECT '{report.__name__}' AS report_name, count(*) AS row_count FROM ({sql}) q")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_REPORTS_SQL = export_reports_sql()

@@ -102,3 +102,8 @@ def write_sorted_tracks(spark: SparkSession, tables, out_dir: str | None = None,
     df, obs = _observed(ranged, "track")
     df.write.parquet(path)
     return _check(spark.read.schema(TRACK).parquet(path), obs, path)
+
+
+WRITE_BUCKETED_SALES_SQL = "SELECT * FROM invoice_line"
+WRITE_PARTITIONED_INVOICES_SQL = "SELECT * FROM invoice"
+WRITE_SORTED_TRACKS_SQL = "SELECT * FROM track"

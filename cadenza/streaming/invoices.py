@@ -253,3 +253,46 @@ def stream_purchase_sessions(spark: SparkSession, source: str, out_dir: str | No
     out = out_dir or new_run_dir(spark, "stream_purchase_sessions")
     firsts = stream_invoice_first_arrival(spark, source, out, glob, files_per_batch, stop_after_batches)
     return purchase_sessions(firsts, gap_minutes)
+
+
+_FIRST_SQL = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at) AS rn FROM invoice) WHERE rn = 1"
+
+INGEST_INVOICE_STREAM_SQL = """
+SELECT invoice_id, customer_id, invoice_date, billing_city, billing_country, total, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) AS rn FROM invoice) WHERE rn = 1
+"""
+
+STREAM_DAILY_COUNTRY_REVENUE_SQL = """
+SELECT billing_country AS country, CAST(invoice_date AS DATE) AS sale_date, count(*) AS invoices,
+       CAST(sum(total) AS DECIMAL(22,2)) AS revenue
+FROM invoice GROUP BY 1, 2
+"""
+
+STREAM_INVOICE_FIRST_ARRIVAL_SQL = f"""
+SELECT invoice_id, customer_id, invoice_date, billing_country, total, loaded_at FROM ({_FIRST_SQL})
+"""
+
+STREAM_LATE_INVOICE_ALERTS_SQL = """
+SELECT invoice_id, customer_id, invoice_date, loaded_at,
+       CAST((epoch_us(loaded_at) - epoch_us(invoice_date)) // 3600000000 AS BIGINT) AS delay_hours
+FROM invoice WHERE loaded_at > invoice_date + INTERVAL 24 HOUR
+"""
+
+STREAM_RUNNING_TOP_TRACKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY units DESC, track_id) AS INTEGER) AS rank, track_id, units
+FROM (SELECT track_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM invoice_line WHERE track_id IS NOT NULL GROUP BY 1)
+ORDER BY units DESC, track_id LIMIT 10
+"""
+
+STREAM_PURCHASE_SESSIONS_SQL = f"""
+WITH f AS ({_FIRST_SQL}),
+g AS (SELECT customer_id, invoice_date, total,
+             CASE WHEN lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) IS NULL
+                    OR invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS brk
+      FROM f),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY customer_id ORDER BY invoice_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT customer_id, min(invoice_date) AS session_start, max(invoice_date) AS session_end, count(*) AS invoices,
+       CAST(sum(total) AS DECIMAL(22,2)) AS revenue
+FROM s GROUP BY customer_id, sid
+"""
