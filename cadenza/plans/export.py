@@ -34,6 +34,17 @@ def default_export_dir(spark: SparkSession, tables) -> str:
     return f"{work_root(spark)}/cadenza/export_reports/{key}"
 
 
+def save_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save one report's rows, in its order, as Parquet or as CSV with a header line."""
+    writer = df.write.mode("errorifexists")
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+
+
 def export_reports(spark: SparkSession, tables, out_dir: str | None = None, fail_after: int | None = None) -> DataFrame:
     """Write each report's rows to its own folder and return (report_name, row_count) read back.
 

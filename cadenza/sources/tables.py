@@ -74,3 +74,11 @@ def read_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         .option("emptyValue", None)
         .csv(path)
     )
+
+
+def csv_store(spark: SparkSession, folder: str):
+    """A store of the tables exported as ``<name>.csv`` in ``folder``, each read with its declared schema."""
+    from cadenza.store import Store
+
+    root = folder.rstrip("/")
+    return Store(spark, frames={name: read_csv_table(spark, name, f"{root}/{name}.csv") for name in TABLES})

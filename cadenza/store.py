@@ -45,6 +45,14 @@ class Store:
             raise AttributeError(name)
         return self.table(name)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every table as a temporary view ``<prefix><name>`` so SQL can read it by name."""
+        names = []
+        for name in TABLES:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
     def with_tables(self, **frames: DataFrame) -> "Store":
         """A copy of this store with some tables replaced."""
         merged = dict(self._frames)

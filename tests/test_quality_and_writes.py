@@ -158,3 +158,27 @@ def test_export_resumes_after_a_stop(spark, sf01):
     from cadenza.plans import reports
 
     assert counts["invoices_by_country"] == reports.invoices_by_country(spark, Store(spark, sf01)).count()
+
+
+def test_csv_store_and_sql_views(spark, tmp_path):
+    # made-up CSV exports of two tables; the others are header-only files
+    from cadenza.schema import TABLES
+    from cadenza.sources.tables import csv_store
+
+    for name, schema in TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(",".join(schema.fieldNames()) + "\n", encoding="utf-8")
+    (tmp_path / "genre.csv").write_text("genre_id,name\n1,Rock\n2,rock\n", encoding="utf-8")
+    s = csv_store(spark, str(tmp_path))
+    assert s.genre.count() == 2 and s.invoice.count() == 0
+    s.register_views(prefix="csvt_")
+    assert spark.sql("SELECT count(*) FROM csvt_genre WHERE lower(name) = 'rock'").first()[0] == 2
+
+
+def test_save_report_formats(spark, sf01, tmp_path):
+    from cadenza.plans import reports
+
+    df = reports.invoices_by_country(spark, sf01)
+    export.save_report(df, str(tmp_path / "p"), "parquet")
+    export.save_report(df, str(tmp_path / "c"), "csv")
+    assert spark.read.parquet(str(tmp_path / "p")).count() == df.count()
+    assert spark.read.option("header", True).csv(str(tmp_path / "c")).count() == df.count()
