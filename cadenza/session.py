@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints, where jobs keep their own output.
 
-    ``spark.checkpoint.dir`` is read from the session; when a session sets no checkpoint folder
-    the warehouse folder is used, which on a cluster is shared storage as well.
+    ``spark.checkpoint.dir`` is read from the session, then the folder set with
+    ``SparkContext.setCheckpointDir``; when neither is set the warehouse folder is used, which
+    on a cluster is shared storage as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
