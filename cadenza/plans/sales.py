@@ -609,3 +609,117 @@ SELECT strftime(invoice_date, '%Y-%m') AS yr_mo, count(*) AS rows,
        CAST(floor(max(epoch_us(loaded_at) - epoch_us(invoice_date)) / 3600000000) AS BIGINT) AS max_delay_hours
 FROM invoice GROUP BY 1 ORDER BY 1
 """
+
+
+# ---------------------------------------------------------------- new_vs_returning_revenue
+
+def new_vs_returning_revenue(spark: SparkSession, tables) -> DataFrame:
+    """Per month: buyers in their first purchase month against returning buyers, and the revenue of each.
+
+    A buyer is new in the calendar month of their first current invoice and returning in every
+    later month they buy.  Invoices without a shopper or a date are left out.  Invoices are
+    summed per (shopper, month) before the first month is found, so a shopper with a third of
+    all invoices costs a window over at most the months of the sales period.
+    """
+    s = open_store(spark, tables)
+    month_index = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
+    per_month = (
+        current_invoices_of(s)
+        .where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", month_index.alias("mi"))
+        .agg(F.sum("total").alias("rev"))
+    )
+    first = F.min("mi").over(Window.partitionBy("customer_id"))
+    is_new = F.col("mi") == F.col("first_mi")
+    zero = F.lit(0).cast("decimal(22,2)")
+    label = F.concat(
+        F.lpad(_int_div(F.col("mi"), 12).cast("string"), 4, "0"), F.lit("-"), F.lpad((F.pmod("mi", F.lit(12)) + 1).cast("string"), 2, "0")
+    )
+    return (
+        per_month.withColumn("first_mi", first)
+        .groupBy("mi")
+        .agg(
+            F.count_if(is_new).alias("new_buyers"),
+            F.count_if(~is_new).alias("returning_buyers"),
+            F.coalesce(F.sum(F.when(is_new, F.col("rev"))).cast("decimal(22,2)"), zero).alias("new_revenue"),
+            F.coalesce(F.sum(F.when(~is_new, F.col("rev"))).cast("decimal(22,2)"), zero).alias("returning_revenue"),
+        )
+        .select(label.alias("yr_mo"), "new_buyers", "returning_buyers", "new_revenue", "returning_revenue")
+        .orderBy("yr_mo")
+    )
+
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH {_CURRENT_SQL},
+m AS (SELECT customer_id, year(invoice_date) * 12 + month(invoice_date) - 1 AS mi, sum(total) AS rev
+      FROM cur WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, min(mi) OVER (PARTITION BY customer_id) AS first_mi FROM m)
+SELECT lpad(CAST(mi // 12 AS VARCHAR), 4, '0') || '-' || lpad(CAST(mi % 12 + 1 AS VARCHAR), 2, '0') AS yr_mo,
+       count(*) FILTER (WHERE mi = first_mi) AS new_buyers,
+       count(*) FILTER (WHERE mi > first_mi) AS returning_buyers,
+       coalesce(CAST(sum(rev) FILTER (WHERE mi = first_mi) AS DECIMAL(22,2)), 0) AS new_revenue,
+       coalesce(CAST(sum(rev) FILTER (WHERE mi > first_mi) AS DECIMAL(22,2)), 0) AS returning_revenue
+FROM f GROUP BY mi ORDER BY yr_mo
+"""
+
+
+# ---------------------------------------------------------------- album_buyer_depth
+
+def album_buyer_depth(spark: SparkSession, tables) -> DataFrame:
+    """Per album with a sale: catalogue tracks, buyers, buyers of two or more of its tracks, and of all.
+
+    A shopper bought a track when a de-duplicated line of one of their current invoices names
+    it; lines without a track and invoices without a shopper are left out.  Purchases are
+    reduced to distinct (shopper, track) before they meet the catalogue and counted per
+    (shopper, album) before the per-album totals, so neither the best-selling track nor the
+    biggest shopper is ever expanded.
+    """
+    s = open_store(spark, tables)
+    bought = (
+        distinct_lines_of(s)
+        .where(F.col("track_id").isNotNull())
+        .select("invoice_id", "track_id")
+        .join(current_invoices_of(s).where(F.col("customer_id").isNotNull()).select("invoice_id", "customer_id"), "invoice_id")
+        .select("customer_id", "track_id")
+        .distinct()
+    )
+    track_album = s.track.where(F.col("album_id").isNotNull()).select("track_id", "album_id").distinct()
+    sizes = track_album.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks"))
+    per_buyer = (
+        bought.join(track_album, "track_id")
+        .groupBy("customer_id", "album_id")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    titles = s.album.groupBy("album_id").agg(F.min("title").alias("album_title"))
+    return (
+        per_buyer.join(sizes, "album_id")
+        .groupBy("album_id", "tracks")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("k") >= 2).alias("multi_track_buyers"),
+            F.count_if(F.col("k") == F.col("tracks")).alias("complete_buyers"),
+        )
+        .join(titles, "album_id", "left")
+        .select(
+            "album_id", "album_title", F.col("tracks").cast("long").alias("tracks"),
+            "buyers", "multi_track_buyers", "complete_buyers",
+        )
+        .orderBy("album_id")
+    )
+
+
+ALBUM_BUYER_DEPTH_SQL = f"""
+WITH {_CURRENT_SQL},
+bt AS (SELECT DISTINCT cur.customer_id, dl.track_id FROM dl JOIN cur ON cur.invoice_id = dl.invoice_id
+       WHERE cur.customer_id IS NOT NULL AND dl.track_id IS NOT NULL),
+ta AS (SELECT DISTINCT track_id, album_id FROM track WHERE album_id IS NOT NULL),
+sz AS (SELECT album_id, count(*) AS tracks FROM ta GROUP BY album_id),
+cb AS (SELECT bt.customer_id, ta.album_id, count(*) AS k FROM bt JOIN ta ON ta.track_id = bt.track_id GROUP BY 1, 2),
+ti AS (SELECT album_id, min(title) AS album_title FROM album GROUP BY album_id)
+SELECT cb.album_id, ti.album_title, CAST(sz.tracks AS BIGINT) AS tracks, count(*) AS buyers,
+       count(*) FILTER (WHERE cb.k >= 2) AS multi_track_buyers,
+       count(*) FILTER (WHERE cb.k = sz.tracks) AS complete_buyers
+FROM cb JOIN sz ON sz.album_id = cb.album_id LEFT JOIN ti ON ti.album_id = cb.album_id
+GROUP BY cb.album_id, ti.album_title, sz.tracks
+ORDER BY cb.album_id
+"""

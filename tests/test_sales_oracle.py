@@ -23,6 +23,8 @@ CASES = [
     (m.discount_summary, m.DISCOUNT_SUMMARY_SQL),
     (m.reconcile_invoice_totals, m.RECONCILE_INVOICE_TOTALS_SQL),
     (m.late_arrival_summary, m.LATE_ARRIVAL_SUMMARY_SQL),
+    (m.new_vs_returning_revenue, m.NEW_VS_RETURNING_REVENUE_SQL),
+    (m.album_buyer_depth, m.ALBUM_BUYER_DEPTH_SQL),
 ]
 
 
