@@ -18,7 +18,8 @@ LAZY = list(reports.REPORTS) + [
     sales.artist_yearly_rank, sales.agent_monthly_revenue, sales.lapsed_customers, sales.weekday_hour_revenue,
     sales.playlist_sales_coverage, sales.genre_revenue_share, sales.revenue_concentration,
     sales.monthly_country_revenue, sales.customer_lifetime_summary, sales.discount_summary,
-    sales.reconcile_invoice_totals, sales.late_arrival_summary, quality.duplicate_shopper_emails,
+    sales.reconcile_invoice_totals, sales.late_arrival_summary, sales.new_vs_returning_revenue,
+    sales.album_buyer_depth, quality.duplicate_shopper_emails,
     quality.orphan_references, approx.approx_distinct_buyers_per_genre, approx.approx_daily_active_shoppers,
     approx.approx_spend_quantiles, approx.approx_heavy_hitter_tracks, affinity.track_pair_co_purchase,
 ]
@@ -65,6 +66,7 @@ def test_top_k_is_take_ordered(spark, sf01):
     [
         reports.top_percentile_customers, sales.revenue_concentration, reports.top_genre_per_country,
         sales.repeat_purchase_intervals, sales.cohort_retention, staff.team_revenue_rollup,
+        sales.new_vs_returning_revenue,
     ],
     ids=lambda f: f.__name__,
 )
