@@ -65,6 +65,7 @@ def test_components_on_chains_and_stars(spark):
     [
         (affinity.track_pair_co_purchase, affinity.TRACK_PAIR_CO_PURCHASE_SQL),
         (affinity.artist_co_buyer_components, affinity.ARTIST_CO_BUYER_COMPONENTS_SQL),
+        (affinity.playlist_overlap, affinity.PLAYLIST_OVERLAP_SQL),
     ],
 )
 def test_affinity_matches_sql(spark, data_root, folder, fn, sql):
@@ -72,3 +73,17 @@ def test_affinity_matches_sql(spark, data_root, folder, fn, sql):
     want = rows_of_duck(duck(tables), sql)
     assert want
     assert_same_rows(rows_of_spark(fn(spark, tables)), want, fn.__name__)
+
+
+@pytest.mark.parametrize("limit", [4, 8])
+def test_playlist_pairs_through_heavy_groups_match_sql(spark, data_root, limit):
+    # a small split point sends the widely listed tracks through the heavy-group path
+    tables = f"{data_root}/sf0.01"
+    members = spark.read.parquet(f"{tables}/playlist_track.parquet")
+    got = co_occurring_pairs(members, "track_id", "playlist_id", 10, light_limit=limit)
+    want = rows_of_duck(
+        duck(tables),
+        "SELECT playlist_a, playlist_b, shared_tracks FROM (" + affinity.PLAYLIST_OVERLAP_SQL + ")",
+    )
+    assert want
+    assert_same_rows(rows_of_spark(got), want, "playlist pairs")
