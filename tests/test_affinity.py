@@ -26,7 +26,7 @@ def _brute_pairs(rows, m):
     return sorted((a, b, n) for (a, b), n in c.items() if n >= m)
 
 
-@pytest.mark.parametrize("m,limit", [(1, 3), (2, 3), (3, 4), (2, 64)])
+@pytest.mark.parametrize("m,limit", [(1, 3), (2, 3), (3, 4), (6, 3), (2, 64)])
 def test_pairs_match_brute_force_with_hot_groups(spark, m, limit):
     rnd = random.Random(11)
     rows = []
