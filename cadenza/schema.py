@@ -66,5 +66,5 @@ TABLES: dict[str, T.StructType] = {
     "invoice_line": INVOICE_LINE,
 }
 
-# Tables whose size is fixed by the business (staff, genres, media types): safe to broadcast.
+# Tables whose size is fixed by the business (staff, genres, media types), not by sales volume.
 FIXED_SIZE = frozenset({"employee", "genre", "media_type"})

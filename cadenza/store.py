@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.schema import FIXED_SIZE, TABLES
 
@@ -35,10 +34,16 @@ class Store:
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
-        """A fixed-size dimension (employee, genre, media_type), marked for broadcast."""
+        """A fixed-size dimension (employee, genre, media_type).
+
+        It carries no broadcast hint: the planner broadcasts it only while its measured size is
+        under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks the runtime
+        size again) and falls back to a shuffled join beyond that, so a dimension that turns
+        out larger than expected never floods the executors.
+        """
         if name not in FIXED_SIZE:
             raise ValueError(f"{name} is not a fixed-size table")
-        return F.broadcast(self.table(name))
+        return self.table(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
