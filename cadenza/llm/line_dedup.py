@@ -129,7 +129,7 @@ def nearly_repeated(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFr
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int = 10) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int = 10, keep_columns: bool = False) -> DataFrame:
     """Remove every line that repeats an earlier line of the corpus, exactly or with one word edited.
 
     Lines are earlier by ``doc_id``, then by their place in the document.  Lines under
@@ -137,7 +137,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int
     lines; lines under ``min_words`` words are only compared exactly.  A line is judged against
     all earlier lines of the input, also those removed themselves.
 
-    Returns (doc_id, text, n_removed) with the remaining lines in order.  A text whose lines all
+    Returns (doc_id, text, n_removed) with the remaining lines in order, followed by the other
+    columns of ``docs`` if ``keep_columns`` is set.  A text whose lines all
     repeat becomes empty.  NULL texts stay NULL.  Rows that repeat a ``doc_id`` count as one
     document, and rows with a NULL ``doc_id`` are returned unchanged.
     """
@@ -161,14 +162,13 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int
             out.append(("\n".join(left), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
-    cleaned = (
-        docs.select("doc_id", "text")
-        .where("doc_id is not null")
-        .join(kept, "doc_id", "left")
-        .select("doc_id", rebuild("text", "kept").alias("r"))
-        .select("doc_id", "r.*")
-    )
-    return cleaned.unionByName(docs.where("doc_id is null").select("doc_id", "text", F.lit(0).alias("n_removed")))
+    # Other columns travel inside one struct, so none of their names can clash.
+    rest = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]) if keep_columns else F.lit(None)
+    packed = docs.select("doc_id", "text", rest.alias("rest"))
+    joined = packed.where("doc_id is not null").join(kept, "doc_id", "left")
+    cleaned = joined.select("doc_id", rebuild("text", "kept").alias("r"), "rest").select("doc_id", "r.*", "rest")
+    cleaned = cleaned.unionByName(packed.where("doc_id is null").withColumn("n_removed", F.lit(0)))
+    return cleaned.select("doc_id", "text", "n_removed", *(["rest.*"] if keep_columns and len(docs.columns) > 2 else []))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
