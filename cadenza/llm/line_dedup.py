@@ -52,8 +52,11 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
     return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
-def first_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every distinct long line of each document: (doc_id, line_no of its first copy, line hash, halves)."""
+def first_lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """Every distinct long line of each document: (doc_id, line_no of its first copy, line hash, halves).
+
+    Lines under ``min_words`` words have no halves, as they are only compared exactly.
+    """
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -63,40 +66,48 @@ def first_lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 for i, line in enumerate(text.split("\n")):
                     if len(line) >= min_chars and line not in seen:
                         seen[line] = i
-                out += [(doc_id, i, hash_text(line), halves(line.split())) for line, i in seen.items()]
+                for line, i in seen.items():
+                    words = line.split()
+                    out.append((doc_id, i, hash_text(line), halves(words) if len(words) >= min_words else []))
             yield pd.DataFrame(out, columns=["doc_id", "line_no", "line", "halves"])
 
     return docs.mapInPandas(lines, "doc_id long, line_no int, line long, halves array<long>")
 
 
-def nearly_repeated(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+def nearly_repeated(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """(doc_id, line_no) of the distinct ``lines`` that are one word edit from an earlier distinct line."""
     # Only lines that share half of their words with another line can have a neighbour.
-    parts = saved(lines.select("doc_id", "line_no", F.explode("halves").alias("half")), "line-halves")
+    # The edit then lies in the other half, and only words from there need to be left out.
+    parts = lines.select("doc_id", "line_no", F.posexplode("halves").alias("side", "half"))
+    parts = saved(parts.withColumn("side", F.col("side") % 2), "line-halves")
     shared = saved(parts.groupBy("half").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "line-shared-halves")
-    close = attach_groups(parts, shared, ["half"], "members").select("doc_id", "line_no").distinct()
-    close = saved(close.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")), "line-candidates")
+    close = attach_groups(parts, shared, ["half"], "members")
+    close = close.groupBy("doc_id", "line_no").agg(F.min("side").alias("low"), F.max("side").alias("high"))
+    close = saved(close.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "low", "high")).alias("wanted")), "line-candidates")
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
             for doc_id, text, wanted in zip(rows["doc_id"], rows["text"], rows["wanted"]):
                 split = text.split("\n")
-                out += [(doc_id, i, split[i]) for i in wanted if len(split[i].split()) >= min_words]
-            yield pd.DataFrame(out, columns=["doc_id", "line_no", "text"])
+                out += [(doc_id, w["line_no"], w["low"], w["high"], split[w["line_no"]]) for w in wanted]
+            yield pd.DataFrame(out, columns=["doc_id", "line_no", "low", "high", "text"])
 
-    near = docs.join(small_enough(close), "doc_id").mapInPandas(pick, "doc_id long, line_no int, text string")
+    near = docs.join(small_enough(close), "doc_id").mapInPandas(pick, "doc_id long, line_no int, low int, high int, text string")
     texts = saved(near, "line-candidate-texts")
 
-    @F.pandas_udf("array<long>")
-    def variants(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: deletions(t.split()))
-
-    # Row i of a line is the line without word i; its last row is the whole line.
-    every = texts.select("doc_id", "line_no", variants("text").alias("v")).select(
-        "doc_id", "line_no", (F.size("v") - 1).alias("last"), F.posexplode("v").alias("at", "variant")
-    )
-    every = every.select("doc_id", "line_no", "variant", F.when(F.col("at") == F.col("last"), WHOLE).otherwise(F.col("at")).alias("at"))
+    @F.pandas_udf("array<struct<at: int, variant: long>>")
+    def variants(texts: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
+        out = []
+        for text, a, b in zip(texts, low, high):
+            words = text.split()
+            middle = (len(words) - 1) // 2
+            start, end = middle if a == 0 and b == 0 else 0, len(words) - middle if a == 1 else len(words)
+            keys = deletions(words).tolist()
+            out.append([{"at": i, "variant": keys[i]} for i in range(start, end)] + [{"at": WHOLE, "variant": keys[-1]}])
+        return pd.Series(out, dtype=object)
+
+    every = texts.select("doc_id", "line_no", F.inline(variants("text", "low", "high")))
     every = saved(every, "line-variants")
     repeated = saved(every.groupBy("variant").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "line-repeated-variants")
     members = saved(attach_groups(every, repeated, ["variant"], "members").drop("members"), "line-variant-members")
@@ -143,10 +154,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int
     document, and rows with a NULL ``doc_id`` are returned unchanged.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lines = saved(first_lines(known, min_chars), "lines")
+    lines = saved(first_lines(known, min_chars, min_words), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("halves").alias("halves"))
     firsts = saved(firsts.select("first.*", "halves"), "distinct-lines")
-    near = saved(nearly_repeated(known, firsts, min_words), "near-lines")
+    near = saved(nearly_repeated(known, firsts), "near-lines")
     kept = firsts.join(near, ["doc_id", "line_no"], "left_anti").groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
 
     @F.pandas_udf("text string, n_removed int")
