@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size:
 class WordCache(dict):
     """A per-worker memo of a function of one word; ``trim`` keeps its memory bounded."""
 
-    def __init__(self, compute: Callable, limit: int = 1_000_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -67,3 +68,19 @@ class WordCache(dict):
 def small_enough(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """Hint a broadcast of a saved table of short rows if it has at most ``limit`` of them."""
     return F.broadcast(df) if df.count() <= limit else df
+
+
+_held: dict = {}
+
+
+def held_by_worker(build: Callable, shared):
+    """``build(shared)``, kept by the worker process for its next tasks with the same broadcast value.
+
+    Only the latest result is kept, so a worker never holds the memos of two operators.
+    """
+    key = (build, id(shared))
+    if key not in _held:
+        _held.clear()
+        gc.collect()
+        _held[key] = (build(shared), shared)
+    return _held[key][0]

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import WordCache, saved, table
+from cadenza.llm.common import WordCache, held_by_worker, saved, table
 from cadenza.llm.files import new_folder, new_name, open_store
 
 INDEX = "file string, offset long, length long, doc_id long, n_tokens long, before long, dictionary_sha256 string"
@@ -32,7 +32,7 @@ class IdEncoder:
     space-separated part once and a bounded memo serves its repeats.
     """
 
-    def __init__(self, spec: str, end_id: int):
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(spec)
@@ -45,11 +45,10 @@ class IdEncoder:
         self.parts = WordCache(
             lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
         )
-        self.end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         self.parts.trim()
-        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" "))) + self.end
+        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def encoded(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
@@ -58,9 +57,9 @@ def encoded(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = IdEncoder(shared.value, end_id)
+        encoder, end = held_by_worker(IdEncoder, shared.value), np.array([end_id], dtype="<u4").tobytes()
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 
     return docs.select("doc_id", ids(F.coalesce("text", F.lit(""))).alias("ids"))
 

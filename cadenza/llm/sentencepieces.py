@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import WordCache, table
+from cadenza.llm.common import WordCache, held_by_worker, table
 
 SPACE = "▁"
 
@@ -155,7 +155,7 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(model.value)
+        codec = held_by_worker(PieceCodec, model.value)
         for texts in batches:
             ids = [codec.encode(t) for t in texts]
             yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == t for i, t in zip(ids, texts)]})

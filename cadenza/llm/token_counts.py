@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import WordCache, table
+from cadenza.llm.common import WordCache, held_by_worker, table
 
 # How byte-level BPE splits text into words before merging; a published constant of the format.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,7 +120,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) ->
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(spec.value)
+        counter = held_by_worker(TokenCounter, spec.value)
         for texts in batches:
             yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 

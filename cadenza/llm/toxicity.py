@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import table
+from cadenza.llm.common import held_by_worker, table
 
 WIDTHS = (1, 2, 3)  # words seen by a filter
 SHIFTS = [(w, o) for w in WIDTHS for o in range(w)]
@@ -132,7 +132,7 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
 class Scorer:
     """Scores whole texts; the filters' outputs for a word are computed once and kept in a bounded table."""
 
-    def __init__(self, model: ToxicityModel, limit: int = 400_000):
+    def __init__(self, model: ToxicityModel, limit: int = 200_000):
         self.model = model
         self.limit = limit
         self.rows: dict[str, int] = {}
@@ -224,7 +224,7 @@ def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(shared.value)
+        scorer = held_by_worker(Scorer, shared.value)
         for texts in batches:
             yield pd.Series(np.concatenate([scorer.score(list(texts[i : i + 64])) for i in range(0, len(texts), 64)] or [[]]))
 
