@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cadenza.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node id reachable.
 
     Each round every node takes the smallest label among itself and its neighbours, then
     jumps to its label's own label (pointer jumping), so labels travel along long chains in
-    logarithmically many rounds.  Labels are checkpointed to the shared checkpoint folder
+    logarithmically many rounds; the rounds end when no label changes.  Labels are checkpointed to the shared checkpoint folder
     each round, keeping the plan short and making a lost executor's work re-readable.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .checkpoint()
     )
     labels = e.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = e.join(labels.select(F.col("node").alias("v"), F.col("label").alias("offer")), "v").groupBy(
             F.col("u").alias("node")
         ).agg(F.min("offer").alias("offer"))

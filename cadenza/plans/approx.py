@@ -100,7 +100,7 @@ def approx_heavy_hitter_tracks(spark: SparkSession, tables) -> DataFrame:
     """
     s = open_store(spark, tables)
     lines = s.invoice_line
-    total = lines.agg(F.sum("quantity")).scalar()
+    total = lines.where(F.col("track_id").isNotNull()).agg(F.sum("quantity")).scalar()
     per_track = lines.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.sum("quantity").alias("units"))
     return (
         per_track.where(F.col("units") * 100 >= total)
@@ -112,5 +112,5 @@ def approx_heavy_hitter_tracks(spark: SparkSession, tables) -> DataFrame:
 APPROX_HEAVY_HITTER_TRACKS_SQL = """
 WITH u AS (SELECT track_id, sum(quantity) AS units FROM invoice_line WHERE track_id IS NOT NULL GROUP BY track_id)
 SELECT track_id, CAST(units AS DOUBLE) AS units_estimate FROM u
-WHERE units * 100 >= (SELECT sum(quantity) FROM invoice_line) ORDER BY units DESC, track_id
+WHERE units * 100 >= (SELECT sum(units) FROM u) ORDER BY units DESC, track_id
 """

@@ -3,12 +3,12 @@
 Each report is written into an attempt folder ``<out>/<report>/attempt=<id>`` and is complete
 once Spark commits it (the attempt holds ``_SUCCESS``).  A restart skips reports with a
 committed attempt and writes a fresh attempt for the others; an attempt cut short before its
-commit is never read.  Rows are written in the report's own order.
+commit is never read.  Runs share a folder only if the caller gives both the same ``run_id`` or
+``out_dir``, so new data or a corrected report never meets results of an earlier run.  Rows are written in the report's own order.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,12 +28,6 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def default_export_dir(spark: SparkSession, tables) -> str:
-    """A stable folder per source folder, so a rerun after a stop resumes the same export."""
-    key = hashlib.sha1(str(tables).encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/cadenza/export_reports/{key}"
-
-
 def save_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save one report's rows, in its order, as Parquet or as CSV with a header line."""
     writer = df.write.mode("errorifexists")
@@ -45,14 +39,14 @@ def save_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"unsupported format {fmt!r}")
 
 
-def export_reports(spark: SparkSession, tables, out_dir: str | None = None, fail_after: int | None = None) -> DataFrame:
+def export_reports(spark: SparkSession, tables, out_dir: str | None = None, run_id: str | None = None, fail_after: int | None = None) -> DataFrame:
     """Write each report's rows to its own folder and return (report_name, row_count) read back.
 
-    ``fail_after`` stops the run with an error after that many reports were written in this
+    Pass the ``run_id`` of a stopped run to go on with it.  ``fail_after`` stops the run with an error after that many reports were written in this
     run, which is how a stop part-way is exercised.
     """
     s = open_store(spark, tables)
-    out = (out_dir or default_export_dir(spark, tables)).rstrip("/")
+    out = (out_dir or f"{work_root(spark)}/cadenza/export_reports/{run_id or uuid.uuid4().hex}").rstrip("/")
     written = 0
     parts = []
     for report in reports.REPORTS:
@@ -75,15 +69,3 @@ def export_reports(spark: SparkSession, tables, out_dir: str | None = None, fail
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
-
-
-def export_reports_sql() -> str:
-    """Row counts of every report, from each report's own SQL."""
-    parts = []
-    for report in reports.REPORTS:
-        sql = getattr(reports, f"{report.__name__.upper()}_SQL").strip()
-        parts.append(f"SELECT '{report.__name__}' AS report_name, count(*) AS row_count FROM ({sql}) q")
-    return "\nUNION ALL\n".join(parts)
-
-
-EXPORT_REPORTS_SQL = export_reports_sql()

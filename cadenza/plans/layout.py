@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.schema import INVOICE, TRACK
 from cadenza.session import new_run_dir
@@ -50,7 +51,8 @@ def write_bucketed_sales(spark: SparkSession, tables, out_dir: str | None = None
     for table in ("invoice", "invoice_line"):
         df, obs = _observed(s.table(table), table)
         (
-            df.write.bucketBy(n, "invoice_id")
+            df.repartition(n, "invoice_id")  # one file per bucket, so every bucket is sorted as a whole
+            .write.bucketBy(n, "invoice_id")
             .sortBy("invoice_id")
             .format("parquet")
             .option("path", f"{out}/{table}")
@@ -70,23 +72,33 @@ def bucketed_join(spark: SparkSession, prefix: str) -> DataFrame:
     return lines.join(spark.table(f"{prefix}_invoice").hint("merge"), "invoice_id")
 
 
+FILES_PER_COUNTRY = 4
+
+
+def country_key(country: F.Column) -> F.Column:
+    return F.concat(F.lit("-"), country)
+
+
 def write_partitioned_invoices(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
     """Write invoices with one partition folder per billing country; return them read back.
 
-    A NULL country gets Spark's default partition and reads back as NULL; the declared schema
-    is given on read so country text is never re-typed.
+    Folders are named by ``country_key``, the country behind a hyphen, since a folder name
+    cannot tell empty text from NULL.  The files keep ``billing_country`` itself.  Each country
+    is written as a few files.
     """
     s = open_store(spark, tables)
     path = f"{out_dir or new_run_dir(spark, 'write_partitioned_invoices')}/invoice"
     df, obs = _observed(s.invoice, "invoice")
-    df.write.partitionBy("billing_country").parquet(path)
+    keyed = df.withColumn("country_key", country_key(F.col("billing_country")))
+    keyed.repartition("country_key", F.pmod(F.hash("invoice_id"), F.lit(FILES_PER_COUNTRY))).write.partitionBy("country_key").parquet(path)
     back = spark.read.schema(INVOICE).option("basePath", path).parquet(path).select(*INVOICE.fieldNames())
     return _check(back, obs, path)
 
 
 def read_invoices_of_country(spark: SparkSession, path: str, country: str) -> DataFrame:
     """Invoices of one billing country from a partitioned folder; only that partition is listed and read."""
-    return spark.read.schema(INVOICE).parquet(path).where(F.col("billing_country") == country).select(*INVOICE.fieldNames())
+    keyed = T.StructType([*INVOICE.fields, T.StructField("country_key", T.StringType())])
+    return spark.read.schema(keyed).parquet(path).where(F.col("country_key") == country_key(F.lit(country))).select(*INVOICE.fieldNames())
 
 
 def write_sorted_tracks(spark: SparkSession, tables, out_dir: str | None = None, files: int | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ LOAD_STORE_TABLES_SQL = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count
 
 # ---------------------------------------------------------------- load_typed_employee
 
-DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"  # dd-MM-yyyy HH:mm
+DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})\z"  # dd-MM-yyyy HH:mm
 
 TYPED_EMPLOYEE = T.StructType(
     [

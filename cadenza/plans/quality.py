@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators import merge
+from cadenza.operators.skew import join_shared
 from cadenza.operators.versions import one_per_key
 from cadenza.schema import INVOICE, INVOICE_LINE, TABLES
 from cadenza.session import new_run_dir
@@ -173,7 +174,8 @@ def classify_lines(spark: SparkSession, tables) -> DataFrame:
     s = open_store(spark, tables)
     tracks = s.track.select("track_id").distinct().withColumn("_kt", F.lit(True))
     invoices = s.invoice.select("invoice_id").distinct().withColumn("_ki", F.lit(True))
-    checked = s.invoice_line.join(tracks, "track_id", "left").join(invoices, "invoice_id", "left")
+    checked = join_shared(s.invoice_line, tracks, "track_id", spread_by="invoice_line_id", how="left")
+    checked = checked.join(invoices, "invoice_id", "left")
     reason = (
         F.when(F.col("track_id").isNull(), "null_track")
         .when(F.col("_kt").isNull(), "unknown_track")
@@ -187,23 +189,18 @@ def classify_lines(spark: SparkSession, tables) -> DataFrame:
 def validate_invoice_lines(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
     """Split lines into a clean table and a quarantine of rejected lines with their reason.
 
-    One pass writes both, as the two partitions ``outcome=clean`` and ``outcome=rejected`` of one
-    folder; the clean lines keep their columns unchanged.  Fails if clean plus rejected rows do
-    not add up to the input.  Returns the rejected lines.
+    Lines are classified once; ``<out_dir>/clean`` then gets the valid lines with the columns of
+    the input, ``<out_dir>/rejected`` the others with ``reason``.  Fails if clean plus rejected
+    rows do not add up to the input.  Returns the rejected lines.
     """
     out = out_dir or new_run_dir(spark, "validate_invoice_lines")
     obs = Observation("lines")
-    classified = classify_lines(spark, tables).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
-    )
-    classified.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy("outcome").parquet(f"{out}/checked")
-    clean_path, rejected_path = f"{out}/checked/outcome=clean", f"{out}/checked/outcome=rejected"
-    n_clean = spark.read.schema(INVOICE_LINE).parquet(clean_path).count() if fs.exists(spark, clean_path) else 0
-    if fs.exists(spark, rejected_path):
-        rejected = spark.read.schema(REJECTED_LINE).parquet(rejected_path)
-    else:
-        rejected = spark.createDataFrame([], REJECTED_LINE)
-    n_rejected = rejected.count()
+    classify_lines(spark, tables).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/checked")
+    checked = spark.read.schema(REJECTED_LINE).parquet(f"{out}/checked")
+    checked.where("reason is null").drop("reason").write.parquet(f"{out}/clean")
+    checked.where("reason is not null").write.parquet(f"{out}/rejected")
+    clean, rejected = (spark.read.schema(schema).parquet(f"{out}/{name}") for schema, name in ((INVOICE_LINE, "clean"), (REJECTED_LINE, "rejected")))
+    n_clean, n_rejected = clean.count(), rejected.count()
     if n_clean + n_rejected != obs.get["rows"]:
         raise RuntimeError(f"invoice_line: {n_clean} clean + {n_rejected} rejected != {obs.get['rows']} input rows")
     return rejected

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.exprs import line_revenue, pct_half_up, yr_mo
+from cadenza.functions.exprs import mean_half_up, line_revenue, pct_half_up, yr_mo
 from cadenza.operators.ranking import rows_before, top_per_group
-from cadenza.operators.versions import latest_per_key, one_per_key
+from cadenza.operators.versions import latest_per_key
 from cadenza.store import Store, open_store
 
 
@@ -27,8 +27,12 @@ def current_invoices_of(s: Store) -> DataFrame:
 
 
 def distinct_lines_of(s: Store) -> DataFrame:
-    """One stored line per invoice_line_id (copies share an id and are identical)."""
-    return one_per_key(s.invoice_line, "invoice_line_id")
+    """One stored line per invoice_line_id (copies share an id and are identical).
+
+    Copies share their invoice too, so lines are shuffled by ``invoice_id`` only, and a join or
+    grouping on it needs no further shuffle.
+    """
+    return s.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
 
 
 def _int_div(a, b: int):
@@ -723,3 +727,14 @@ FROM cb JOIN sz ON sz.album_id = cb.album_id LEFT JOIN ti ON ti.album_id = cb.al
 GROUP BY cb.album_id, ti.album_title, sz.tracks
 ORDER BY cb.album_id
 """
+
+
+# ---------------------------------------------------------------- mean_tracks_per_invoice
+
+def mean_tracks_per_invoice(spark: SparkSession, tables) -> DataFrame:
+    """Average units per invoice over all stored lines; invoices whose quantities are all NULL have no size."""
+    s = open_store(spark, tables)
+    sizes = s.invoice_line.groupBy("invoice_id").agg(F.sum("quantity").alias("size")).where("size is not null")
+    totals = sizes.agg(F.count(F.lit(1)).alias("invoices"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("tracks"))
+    mean = F.when(F.col("invoices") > 0, mean_half_up(F.col("tracks"), F.col("invoices"), precision=12))
+    return totals.withColumn("mean_tracks", mean)

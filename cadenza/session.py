@@ -12,13 +12,16 @@ def work_root(spark: SparkSession) -> str:
 
     ``spark.checkpoint.dir`` is read from the session, then the folder set with
     ``SparkContext.setCheckpointDir``; when neither is set the warehouse folder is used, which
-    on a cluster is shared storage as well.
+    on a cluster is shared storage as well.  A local warehouse folder is refused unless the
+    master is local too, because executors would each write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and (root.startswith("file:") or "://" not in root):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

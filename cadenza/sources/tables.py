@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.schema import TABLES
+from cadenza.sources import fs
 
 
 class SchemaMismatch(ValueError):
@@ -76,9 +77,15 @@ def read_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
 
 
-def csv_store(spark: SparkSession, folder: str):
-    """A store of the tables exported as ``<name>.csv`` in ``folder``, each read with its declared schema."""
+def csv_store(spark: SparkSession, folder: str, files: dict[str, str] | None = None):
+    """A store of the header CSV files in ``folder``, each read with its declared schema.
+
+    A table's file is ``<name>.csv`` unless ``files`` names another, as in
+    ``{"shopper": "customer.csv"}``.  Tables without a file are left out of the store and fail
+    only when a job asks for them.
+    """
     from cadenza.store import Store
 
     root = folder.rstrip("/")
-    return Store(spark, frames={name: read_csv_table(spark, name, f"{root}/{name}.csv") for name in TABLES})
+    paths = {name: f"{root}/{(files or {}).get(name, f'{name}.csv')}" for name in TABLES}
+    return Store(spark, frames={name: read_csv_table(spark, name, path) for name, path in paths.items() if fs.exists(spark, path)})

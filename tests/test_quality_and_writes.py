@@ -38,7 +38,7 @@ def test_validate_lines_partition_the_input(spark, sf01):
     out = _scratch()
     rejected = quality.validate_invoice_lines(spark, sf01, out_dir=out)
     assert_same_rows(rows_of_spark(rejected), rows_of_duck(duck(sf01), quality.VALIDATE_INVOICE_LINES_SQL), "rejected")
-    clean = spark.read.schema(INVOICE_LINE).parquet(f"{out}/checked/outcome=clean")
+    clean = spark.read.schema(INVOICE_LINE).parquet(f"{out}/clean")
     total = spark.read.parquet(f"{sf01}/invoice_line.parquet")
     assert clean.count() + rejected.count() == total.count()
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= set(quality.LINE_RULES)
@@ -126,7 +126,7 @@ def test_partitioned_invoices_round_trip_and_pruning(spark, sf01):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Brazil" in plan
     assert {r[0] for r in one.select(F.input_file_name()).distinct().collect()} <= set(
-        "file://" + p for p in glob.glob(f"{out}/invoice/billing_country=Brazil/*.parquet")
+        "file://" + p for p in glob.glob(f"{out}/invoice/country_key=-Brazil/*.parquet")
     )
 
 
