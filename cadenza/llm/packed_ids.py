@@ -10,26 +10,30 @@ the ids before it in its file, and the SHA-256 of the dictionary it needs.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import WordCache, held_by_worker, saved, table
 from cadenza.llm.files import new_folder, new_name, open_store
+from cadenza.llm.token_counts import byte_symbols
 
 INDEX = "file string, offset long, length long, doc_id long, n_tokens long, before long, dictionary_sha256 string"
 
 
 class IdEncoder:
-    """Ids of whole texts from a tokenizers file that drops white space.
+    """Ids of whole texts from a byte-level tokenizers file that splits texts by one pattern and drops white space.
 
-    White space only separates words for such a tokenizer, so the library encodes each
-    space-separated part once and a bounded memo serves its repeats.
+    The file's own pattern splits plain Latin text into words.  The library's model encodes each
+    word once and a bounded memo serves its repeats.  Parts with added tokens or other scripts,
+    which need the full normaliser, go through the whole tokenizer.
     """
 
     def __init__(self, spec: str):
@@ -38,17 +42,42 @@ class IdEncoder:
         tokenizer = Tokenizer.from_str(spec)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if tokenizer.encode("a \n b", add_special_tokens=False).ids != [
-            i for part in "ab" for i in tokenizer.encode(part, add_special_tokens=False).ids
-        ]:
-            raise ValueError("this tokenizer keeps white space; its texts cannot be encoded part by part")
-        self.parts = WordCache(
-            lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        )
+        conf = json.loads(spec)
+        split = conf["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        if split.get("type") != "Split" or not split["invert"]:
+            raise ValueError("this tokenizer does not split texts by one pattern of words")
+        model, symbols = tokenizer.model, byte_symbols()
+        added = [regex.escape(t["content"]) for t in conf["added_tokens"]]
+        self.find_words = regex.compile(split["pattern"]["Regex"]).findall
+        self.find_special = regex.compile("|".join([r"[^\0-\u024f]", *added])).search
+
+        def word_ids(word: str) -> bytes:
+            if not (word.isascii() and word.isprintable()):  # those bytes stand for themselves
+                word = "".join([symbols[b] for b in word.encode()])
+            return serialized([t.id for t in model.tokenize(word)])
+
+        self.words = WordCache(word_ids, limit=500_000)
+        self.parts = WordCache(lambda part: serialized(tokenizer.encode(part, add_special_tokens=False).ids))
+        probe = " ".join(f"In{chr(c)}{chr(c)}n't \n{chr(c)}7" for c in range(0x250))
+        if self.encode(probe) != self.parts.compute(probe):
+            raise ValueError("this tokenizer's texts cannot be encoded word by word")
 
     def encode(self, text: str) -> bytes:
+        self.words.trim()
         self.parts.trim()
-        return b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" ")))
+        if not self.find_special(text):
+            return self.encode_plain(text)
+        return b"".join(
+            [self.parts[p] if self.find_special(p) else self.encode_plain(p) for p in text.replace("\n", " ").split(" ")]
+        )
+
+    def encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.find_words(text.lower())))
+
+
+def serialized(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encoded(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
@@ -57,7 +86,7 @@ def encoded(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, end = held_by_worker(IdEncoder, shared.value), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = held_by_worker(IdEncoder, shared.value), serialized([end_id])
         for texts in batches:
             yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
 

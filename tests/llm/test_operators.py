@@ -28,7 +28,7 @@ TEXTS = [
     None, "", " ", "\n\n", "Été ＡB <|endoftext|> 'S 12", PASSAGE, PASSAGE.upper(), PASSAGE, PASSAGE.replace(" ", "  "),
     "x " + PASSAGE + " y", LINE, LINE.replace(LINE.split()[7], "other"), LINE + " more", f"{prose(9)}\n{LINE}\n{prose(12)}",
     "a" * 5000, "ab " * 1500, prose(6000), *[prose(40) for _ in range(20)], *[PASSAGE + f" {i} " + prose(3) for i in range(30)],
-]
+]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(None, PASSAGE), (3, "\n\n")]
 
 
@@ -105,6 +105,19 @@ def test_packed_ids_round_trip(docs, empty):
     assert packed_ids.read_packed(*packed_ids.write_packed(empty, path, end_id=1)).count() == 0
 
 
+def test_id_encoder_equals_the_library_on_odd_text():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = packed_ids.IdEncoder(f.read())
+    pieces = ["<|endoftext|>", "'s", "N'T", "e\u0301", *"aAbItT 12.,\n\t\x00\x1c\x7f\x85\xa0\u2028ΣσςİßéÉ한中д😀½²"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 12)))
+        assert encoder.encode(text) == packed_ids.serialized(library.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
