@@ -61,31 +61,38 @@ def read_typed(spark: SparkSession, name: str, path: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a header CSV export of a store table with its declared schema.
 
-    Quoted fields may hold commas, a UTF-8 byte-order mark and CRLF line ends are accepted, an
-    empty field is NULL, and a value that does not fit its column fails the read.  Employee
-    dates stay text here; ``type_employee`` types them.
+    Quoted fields may hold commas, line breaks and doubled quotes.  A UTF-8 byte-order mark and
+    CRLF line ends are accepted, an empty field is NULL, quoted or not, and a value that does not
+    fit its column fails the read.  Employee dates stay text here; ``type_employee`` types them.
     """
-    return (
+    df = (
         spark.read.schema(TABLES[name])
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("encoding", "UTF-8")
-        .option("emptyValue", None)
+        .option("escape", '"')
         .csv(path)
     )
+    return df.select([F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == T.StringType() else f.name for f in df.schema])
 
 
 def csv_store(spark: SparkSession, folder: str, files: dict[str, str] | None = None):
     """A store of the header CSV files in ``folder``, each read with its declared schema.
 
     A table's file is ``<name>.csv`` unless ``files`` names another, as in
-    ``{"shopper": "customer.csv"}``.  Tables without a file are left out of the store and fail
-    only when a job asks for them.
+    ``{"shopper": "customer.csv"}``.  A file is opened when its table is first used; a missing one
+    fails only then, with an error that names it.
     """
     from cadenza.store import Store
 
     root = folder.rstrip("/")
-    paths = {name: f"{root}/{(files or {}).get(name, f'{name}.csv')}" for name in TABLES}
-    return Store(spark, frames={name: read_csv_table(spark, name, path) for name, path in paths.items() if fs.exists(spark, path)})
+
+    def read(name: str) -> DataFrame:
+        path = f"{root}/{(files or {}).get(name, f'{name}.csv')}"
+        if not fs.exists(spark, path):
+            raise FileNotFoundError(f"table {name}: no file {path}")
+        return read_csv_table(spark, name, path)
+
+    return Store(spark, read=read)

@@ -6,7 +6,7 @@ A job takes ``tables``, either a folder holding ``<name>.parquet`` for each tabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,20 @@ from cadenza.schema import FIXED_SIZE, TABLES
 
 
 class Store:
-    """Named tables of one data set.  Reading is lazy; each table is scanned with its declared schema."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    """Named tables of one data set.  Reading is lazy; each table is scanned with its declared schema.
+
+    ``read`` opens a table by name where the data set is not a folder of Parquet tables.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        frames: Mapping[str, DataFrame] | None = None,
+        read: Callable[[str], DataFrame] | None = None,
+    ):
         self.spark = spark
+        self._read = read or (lambda name: spark.read.schema(TABLES[name]).parquet(self.path(name)))
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
@@ -30,7 +40,7 @@ class Store:
         if name not in self._frames:
             if name not in TABLES:
                 raise KeyError(f"unknown store table {name!r}")
-            self._frames[name] = self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def dim(self, name: str) -> DataFrame:
@@ -62,7 +72,7 @@ class Store:
         """A copy of this store with some tables replaced."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Store(self.spark, self.root, merged)
+        return Store(self.spark, self.root, merged, self._read)
 
 
 def open_store(spark: SparkSession, tables: "str | Store") -> Store:
