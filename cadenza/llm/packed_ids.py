@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import struct
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from cadenza.llm.files import new_folder, new_name, open_store
 from cadenza.llm.token_counts import byte_symbols
 
 INDEX = "file string, offset long, length long, doc_id long, n_tokens long, before long, dictionary_sha256 string"
+# Characters of plain Latin text: printable ones up to U+017F that lower-case to one of themselves, and line breaks.
+PLAIN = "\t\n\r" + "".join(c for c in map(chr, range(0x180)) if c.isprintable() and c.lower() < "\u0180" and len(c.lower()) == 1)
 
 
 class IdEncoder:
@@ -47,9 +50,12 @@ class IdEncoder:
         if split.get("type") != "Split" or not split["invert"]:
             raise ValueError("this tokenizer does not split texts by one pattern of words")
         model, symbols = tokenizer.model, byte_symbols()
-        added = [regex.escape(t["content"]) for t in conf["added_tokens"]]
-        self.find_words = regex.compile(split["pattern"]["Regex"]).findall
-        self.find_special = regex.compile("|".join([r"[^\0-\u024f]", *added])).search
+        added = [re.escape(t["content"]) for t in conf["added_tokens"]]
+        pattern = split["pattern"]["Regex"]
+        for kind in ("L", "N"):  # spelled out for the standard library's matcher, which is faster
+            pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in PLAIN if unicodedata.category(c)[0] == kind))
+        self.find_words = re.compile(pattern).findall
+        self.find_special = re.compile("|".join([rf"[^{re.escape(PLAIN)}]", *added])).search
 
         def word_ids(word: str) -> bytes:
             if not (word.isascii() and word.isprintable()):  # those bytes stand for themselves
@@ -58,7 +64,7 @@ class IdEncoder:
 
         self.words = WordCache(word_ids, limit=500_000)
         self.parts = WordCache(lambda part: serialized(tokenizer.encode(part, add_special_tokens=False).ids))
-        probe = " ".join(f"In{chr(c)}{chr(c)}n't \n{chr(c)}7" for c in range(0x250))
+        probe = " ".join(f"In{c}{c}n't \n{c}7" for c in PLAIN)
         if self.encode(probe) != self.parts.compute(probe):
             raise ValueError("this tokenizer's texts cannot be encoded word by word")
 
