@@ -60,10 +60,10 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     if (end - start).max() > LONGEST:
         start = np.concatenate([np.arange(a, b, LONGEST) for a, b in zip(start, end)])
         end = np.append(start[1:], len(least))
-    # A sample that occurs twice within a window's reach belongs to periodic text.
+    # Equal samples at most this far apart leave no window between them: one run, of periodic text.
     padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
     chosen = np.flatnonzero(sliding(np.maximum, padded, width) == grams)
-    close = (np.diff(chosen) < width) & (grams[chosen[1:]] == grams[chosen[:-1]])
+    close = (np.diff(chosen) <= width) & (grams[chosen[1:]] == grams[chosen[:-1]])
     periodic = np.isin(least[start], grams[chosen[1:][close]]) if close.any() else np.zeros(len(start), bool)
     return least[start], start, end, periodic
 

@@ -28,6 +28,7 @@ TEXTS = [
     None, "", " ", "\n\n", "Été ＡB <|endoftext|> 'S 12", PASSAGE, PASSAGE.upper(), PASSAGE, PASSAGE.replace(" ", "  "),
     "x " + PASSAGE + " y", LINE, LINE.replace(LINE.split()[7], "other"), LINE + " more", f"{prose(9)}\n{LINE}\n{prose(12)}",
     "a" * 5000, "ab " * 1500, prose(6000), *[prose(40) for _ in range(20)], *[PASSAGE + f" {i} " + prose(3) for i in range(30)],
+    *[(prose(40)[: period - 1] + "\n") * 6 for period in (76, 77, 78)],
 ]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(None, PASSAGE), (3, "\n\n")]
 
