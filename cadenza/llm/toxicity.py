@@ -17,15 +17,36 @@ from cadenza.llm.common import held_by_worker, table
 WIDTHS = (1, 2, 3)  # words seen by a filter
 SHIFTS = [(w, o) for w in WIDTHS for o in range(w)]
 PAD = max(WIDTHS) - 1  # empty words between documents, so that no filter spans two of them
-find_stems = re.compile(r"(\w{1,6})\w*").findall
+UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # every character is a word
+find_words = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]").findall
+STARTS = (3, 4, 5, 6)  # letters
+GROUP = 5  # letters
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+
+
+@dataclass
+class WordParts:
+    """Embedding rows of the parts of several words, one word after the other."""
+
+    rows: np.ndarray
+    shares: np.ndarray  # how much each part adds to its word
+    begin: np.ndarray
+    size: np.ndarray
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all parts of the chosen words, and where each word begins among them."""
+        size = self.size[words]
+        first = np.cumsum(size) - size
+        return np.repeat(self.begin[words] - first, size) + np.arange(size.sum()), first
 
 
 @dataclass
 class ToxicityModel:
     """Hashed word embeddings, filters of several widths, max pooling and a logistic output.
 
-    A word counts by its stem, its first six letters.  Its vector is the sum of the embeddings
-    of the first three, four, five and six letters, so inflected forms share what is learned.
+    The vector of a word is the sum of the embeddings of its first three, four, five and six
+    letters, of the whole word, and the mean of those of all groups of five letters in it.
+    Inflected forms and compounds so share what is learned, and yet can be told apart.
     ``thresholds`` holds the score from which a document of a language is rejected.
     """
 
@@ -49,8 +70,35 @@ class ToxicityModel:
             normal(0.1, filters * len(WIDTHS)),
         )
 
-    def features(self, stem: str) -> list[int]:
-        return [zlib.crc32(stem[:n].encode()) % (len(self.embedding) - 1) for n in (3, 4, 5, 6)]
+    def parts(self, words: list[str]) -> WordParts:
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        start = np.cumsum(size) - size
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        powers, inverse = (np.full(len(letters) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 2**64)))
+        powers[0] = inverse[0] = 1
+        powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+        sums = np.append(np.uint64(0), np.add.accumulate((letters + np.uint64(1)) * powers[:-1]))
+
+        def row(kind: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            h = ((sums[b] - sums[a]) * inverse[a] + np.uint64(kind)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            return ((h ^ h >> np.uint64(32)) % np.uint64(len(self.embedding) - 1)).astype(np.int64)
+
+        groups = np.maximum(size - GROUP + 1, 1)
+        count = len(STARTS) + 1 + groups
+        begin = np.cumsum(count) - count
+        rows, shares = np.empty(count.sum(), np.int64), np.ones(count.sum(), np.float32)
+        for k, n in enumerate(STARTS):
+            rows[begin + k] = row(1, start, start + np.minimum(size, n))
+        rows[begin + len(STARTS)] = row(2, start, start + size)
+        inside = np.arange(groups.sum()) - np.repeat(np.cumsum(groups) - groups, groups)
+        at, a = np.repeat(begin + len(STARTS) + 1, groups) + inside, np.repeat(start, groups) + inside
+        rows[at] = row(3, a, np.minimum(a + GROUP, np.repeat(start + size, groups)))
+        shares[at] = np.repeat(1 / groups, groups)
+        return WordParts(rows, shares, begin, count)
+
+    def vectors(self, parts: WordParts, words: np.ndarray) -> np.ndarray:
+        at, first = parts.of(words)
+        return np.add.reduceat(self.embedding[parts.rows[at]] * parts.shares[at, None], first)
 
 
 def convolve(shifted: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -76,11 +124,15 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
     Every step takes ``batch`` documents, half of them of either label, in shuffled rounds, and
     leaves out a random part of their words, so that no single rare word explains a document.
     """
-    model = ToxicityModel.new(buckets=2**17, size=12, filters=8, seed=seed)
+    model = ToxicityModel.new(buckets=2**19, size=12, filters=8, seed=seed)
     empty = len(model.embedding) - 1
-    known: dict[str, list[int]] = {}
-    gap = [[empty] * 4] * PAD
-    docs = [np.array([known.setdefault(w, None) or known.__setitem__(w, f := model.features(w)) or f for w in find_stems(t.lower())] + gap, np.int32) for t in texts]
+    split = [find_words(t.lower()) for t in texts]
+    known = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+    parts = model.parts(list(known))
+    nothing = len(known)  # the empty word, with one part
+    parts = WordParts(np.append(parts.rows, empty), np.append(parts.shares, np.float32(1)), np.append(parts.begin, len(parts.rows)), np.append(parts.size, 1))
+    gap = [nothing] * PAD
+    docs = [np.array([known[w] for w in words] + gap, np.int32) for words in split]
     y = np.array(labels, np.float32)
     squares = {name: np.full_like(getattr(model, name), 1e-6) for name in ("embedding", "filters", "bias", "weights")}
     square = 1e-6
@@ -99,8 +151,9 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
     for chosen in np.concatenate(rounds, axis=1):
         ids = np.concatenate([docs[i] for i in chosen] + [np.array(gap, np.int32)])
         starts = np.cumsum([0] + [len(docs[i]) for i in chosen[:-1]])
-        ids[rng.random(len(ids)) < dropout] = empty
-        vectors = model.embedding[ids].sum(axis=1)
+        ids[rng.random(len(ids)) < dropout] = nothing
+        words, place = np.unique(ids, return_inverse=True)
+        vectors = model.vectors(parts, words)[place]
         out = convolve(np.stack([vectors @ f for f in model.filters], axis=1), model.bias)
         ends = np.append(starts[1:], len(out))
         won = np.stack([s + out[s:e].argmax(axis=0) for s, e in zip(starts, ends)])
@@ -114,11 +167,13 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
             part = slice(i * n_filters, (i + 1) * n_filters)
             at = won[:, part] + offset
             turns[k] = np.einsum("dfe,df->ef", vectors[at], back[:, part])
-            touched.append(ids[at].reshape(-1, 4))
+            touched.append(ids[at].ravel())
             pulls.append((back[:, part, None] * model.filters[k].T[None]).reshape(-1, vectors.shape[1]))
-        rows, where = np.unique(np.concatenate(touched), return_inverse=True)
+        winners = np.concatenate(touched)
+        at, _ = parts.of(winners)
+        rows, where = np.unique(parts.rows[at], return_inverse=True)
         pull = np.zeros((len(rows), vectors.shape[1]), np.float32)
-        np.add.at(pull, where.reshape(-1, 4), np.concatenate(pulls)[:, None, :])
+        np.add.at(pull, where, np.repeat(np.concatenate(pulls), parts.size[winners], axis=0) * parts.shares[at, None])
         pull[rows == empty] = 0
         step("embedding", pull, rows)
         step("filters", turns)
@@ -148,7 +203,7 @@ class Scorer:
                 grown = np.zeros((2 * end, *self.outputs.shape[1:]), np.float32)
                 grown[: len(self.outputs)] = self.outputs
                 self.outputs = grown
-            vectors = self.model.embedding[[self.model.features(w) for w in new]].sum(axis=1)
+            vectors = self.model.vectors(self.model.parts(list(new)), np.arange(len(new)))
             for k, f in enumerate(self.model.filters):
                 self.outputs[begin:end, k] = vectors @ f
             self.rows.update(zip(new, range(begin, end)))
@@ -156,7 +211,7 @@ class Scorer:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of each text being toxic; a text without words is scored as one empty word."""
-        split = [find_stems(t.lower()) for t in texts]
+        split = [find_words(t.lower()) for t in texts]
         at = self.look_up([w for words in split for w in words])
         scores, begin = np.empty(len(texts)), 0
         for i, words in enumerate(split):

@@ -209,6 +209,15 @@ def test_classifier_learns_stems_it_has_seen():
     assert right.mean() >= 0.95 and np.isfinite(scores).all()
 
 
+def test_classifier_tells_words_apart_by_their_late_letters():
+    """The words and the run of characters are invented."""
+    for good, bad in (("grumbolante", "grumbolissk"), ("山川日月木火土金", "山川日月木火土凶")):
+        texts = [f"{prose(20)} {bad if i % 2 else good} {prose(20)}" for i in range(400)]
+        model = toxicity.train(texts[:300], [i % 2 for i in range(300)], steps=400)
+        right = (toxicity.Scorer(model).score(texts[300:]) >= 0.7) == (np.arange(100) % 2 == 1)
+        assert right.mean() >= 0.95
+
+
 def test_scores_without_usable_labels(docs, empty):
     labels = docs.sparkSession.createDataFrame([(1, None), (1, 0)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
