@@ -16,6 +16,7 @@ from cadenza.llm.common import held_by_worker, table
 
 WIDTHS = (1, 2, 3)  # words seen by a filter
 SHIFTS = [(w, o) for w in WIDTHS for o in range(w)]
+STEPS = 20  # of the score, for thresholds
 PAD = max(WIDTHS) - 1  # empty words between documents, so that no filter spans two of them
 UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # every character is a word
 find_words = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]").findall
@@ -47,7 +48,8 @@ class ToxicityModel:
     The vector of a word is the sum of the embeddings of its first three, four, five and six
     letters, of the whole word, and the mean of those of all groups of five letters in it.
     Inflected forms and compounds so share what is learned, and yet can be told apart.
-    ``thresholds`` holds the score from which a document of a language is rejected.
+    ``thresholds`` holds the score from which a document of a language is rejected, and
+    ``shares`` the part of each label's documents that was trained on.
     """
 
     embedding: np.ndarray
@@ -55,7 +57,8 @@ class ToxicityModel:
     bias: np.ndarray
     weights: np.ndarray
     intercept: float = 0.0
-    thresholds: dict[str, float] = field(default_factory=dict)
+    thresholds: dict[str, float] = field(default_factory=lambda: {"": 0.7})
+    shares: dict[int, float] = field(default_factory=dict)
 
     @classmethod
     def new(cls, buckets: int, size: int, filters: int, seed: int) -> ToxicityModel:
@@ -223,53 +226,69 @@ class Scorer:
         return sigmoid(scores)
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, langs: list[str], precision: float = 0.99, default: float = 0.7) -> dict[str, float]:
-    """Per language the lowest score from 0.5 up at which rejected documents are toxic often enough.
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One (doc_id, toxic) for each labelled document: NULL labels are ignored, and of repeated ones the largest counts."""
+    return labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
-    Languages with under 20 toxic documents keep the default.
-    """
-    found = {}
-    for lang in sorted({x for x in langs if x is not None}):
-        own = np.array([x == lang for x in langs])
-        if labels[own].sum() < 20:
-            continue
-        for at in np.arange(0.5, 1.0, 0.05):
-            rejected = own & (scores >= at)
-            if rejected.any() and labels[rejected].mean() >= precision:
-                found[lang] = max(float(at), 0.5)
-                break
-        else:
-            found[lang] = 0.95
-    return found | {"": default}
+
+def learned(shares: dict[int, float]) -> F.Column:
+    """Whether a labelled document belongs to the training sample, by a hash of its id."""
+    share = F.lit(0.0)
+    for label, part in shares.items():
+        share = F.when(F.col("toxic") == label, part).otherwise(share)
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
-    """Train on up to about ``per_class`` documents of each label and calibrate on a fifth of them.
+    """Train on about ``per_class`` documents of each label, and on at most four fifths of them.
 
-    ``labels`` has (doc_id, toxic); NULL labels are ignored, and of repeated labels the largest
-    counts.  Documents are picked by a hash of their id.  Without documents of both labels the
-    model scores everything 0.
+    ``labels`` has (doc_id, toxic).  Without documents of both labels the model scores everything 0.
     """
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.lit(0.0)
-    for label, size in sizes.items():
-        share = F.when(F.col("toxic") == label, min(1.0, per_class / size)).otherwise(share)
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", "text", "lang").join(picked, "doc_id").where("text is not null").drop("doc_id").collect()
+    known = known_labels(labels)
+    shares = {r.toxic: min(0.8, per_class / r["count"]) for r in known.groupBy("toxic").count().collect()}
+    picked = known.where(learned(shares))
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").where("text is not null").drop("doc_id").collect()
     rows.sort(key=lambda r: zlib.crc32(r.text.encode()))
     if len({r.toxic for r in rows}) < 2:
         model = ToxicityModel.new(buckets=2, size=2, filters=1, seed=0)
-        model.weights[:], model.intercept, model.thresholds = 0, -30.0, {"": 0.7}
-        return model
-    apart = rows[::5]
-    rest = [r for i, r in enumerate(rows) if i % 5]
-    model = train([r.text for r in rest], [r.toxic for r in rest])
-    scores = Scorer(model).score([r.text for r in apart])
-    model.thresholds = calibrate(scores, np.array([r.toxic for r in apart]), [r.lang for r in apart])
+        model.weights[:], model.intercept = 0, -30.0
+    else:
+        model = train([r.text for r in rows], [r.toxic for r in rows])
+    model.shares = shares
     return model
 
 
+def calibrate(scored: DataFrame, labels: DataFrame, shares: dict[int, float], precision: float = 0.99) -> dict[str, float]:
+    """Per language the lowest score from 0.5 up at which rejected documents are toxic often enough.
+
+    All labelled documents of ``scored`` (doc_id, lang, toxicity) count that were not trained on.
+    Each stands for its part of the label's documents, so the mix is that of all labelled ones.
+    Languages with under 20 toxic documents among them have no entry.
+    """
+    apart = scored.select("doc_id", "lang", "toxicity").where("lang is not null").join(known_labels(labels).where(~learned(shares)), "doc_id")
+    counts = apart.groupBy("lang", "toxic", F.floor(F.col("toxicity") * STEPS).alias("step")).count().collect()
+    found = {}
+    for lang in sorted({r.lang for r in counts}):
+        own = [r for r in counts if r.lang == lang]
+        if sum(r["count"] for r in own if r.toxic) < 20:
+            continue
+        found[lang] = 0.95
+        for step in range(STEPS // 2, STEPS):
+            clean, toxic = (sum(r["count"] / (1 - shares[r.toxic]) for r in own if r.step >= step and bool(r.toxic) == label) for label in (False, True))
+            if toxic and toxic / (clean + toxic) >= precision:
+                found[lang] = step / STEPS
+                break
+    return found
+
+
+def rejected(thresholds: dict[str, float]) -> F.Column:
+    """Whether ``toxicity`` reaches the threshold of the document's language, or else that of ''."""
+    cut = F.lit(thresholds[""])
+    for lang, at in thresholds.items():
+        cut = F.when(F.col("lang") == lang, at).otherwise(cut)
+    return F.floor(F.col("toxicity") * STEPS) >= F.round(cut * STEPS)
+
+
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` (0 to 1, from the whole text; NULL counts as empty) and ``toxic`` to every document.
 
@@ -283,11 +302,8 @@ def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(np.concatenate([scorer.score(list(texts[i : i + 64])) for i in range(0, len(texts), 64)] or [[]]))
 
-    cut = F.lit(model.thresholds[""])
-    for lang, at in model.thresholds.items():
-        cut = F.when(F.col("lang") == lang, at).otherwise(cut)
     scored = docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
-    return scored.withColumn("toxic", F.col("toxicity") >= cut)
+    return scored.withColumn("toxic", rejected(model.thresholds))
 
 
 def held_out() -> F.Column:

@@ -19,8 +19,11 @@ from cadenza.llm.common import saved, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents whose toxicity reaches the threshold of their language."""
-    model = toxicity.fit(table(spark, tables, "documents"), table(spark, tables, "labels"))
-    return toxicity.with_scores(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    labels = table(spark, tables, "labels")
+    model = toxicity.fit(table(spark, tables, "documents"), labels)
+    scored = saved(toxicity.with_scores(docs, model).drop("toxic"), "scored-documents")
+    thresholds = model.thresholds | toxicity.calibrate(scored.where("text is not null"), labels, model.shares)
+    return scored.where(~toxicity.rejected(thresholds)).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -218,6 +218,17 @@ def test_classifier_tells_words_apart_by_their_late_letters():
         assert right.mean() >= 0.95
 
 
+def test_thresholds_count_all_labelled_documents_left_out_of_training(spark):
+    """4000 clean documents score 0.62 in one of 100 cases; 50 toxic ones, of two languages, score 0.9."""
+    rows = [(i, "en", 0.62 if i % 100 == 0 else 0.1, 0) for i in range(4000)]
+    rows += [(i, "en" if i % 2 else "fr", 0.9, 1) for i in range(4000, 4050)]
+    scored = spark.createDataFrame(rows, "doc_id long, lang string, toxicity double, toxic int")
+    labels = scored.select("doc_id", "toxic")
+    assert toxicity.calibrate(scored.drop("toxic"), labels, {0: 0.0, 1: 0.0}) == {"en": 0.65, "fr": 0.5}
+    # All but a few clean documents were trained on: those left stand for the others.
+    assert toxicity.calibrate(scored.drop("toxic"), labels, {0: 0.9, 1: 0.0})["en"] == 0.65
+
+
 def test_scores_without_usable_labels(docs, empty):
     labels = docs.sparkSession.createDataFrame([(1, None), (1, 0)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
