@@ -36,7 +36,7 @@ def deletions(words: list[str]) -> np.ndarray:
     """Hash of the line without its i-th word, for every i, and of the whole line at the end."""
     size = len(words)
     x = np.fromiter((xxh3_64_intdigest(w.encode()) for w in words), np.uint64, size)
-    powers = np.multiply.accumulate(np.concatenate([[1], np.full(size, BASE, np.uint64)]).astype(np.uint64))
+    powers = np.multiply.accumulate(np.array([1] + [BASE] * size, np.uint64))
     before = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(x * powers[:-1])])
     after = (before[-1] - before[1:]) * np.uint64(pow(BASE, -1, 2**64))
     return np.append(before[:-1] + after, before[-1]).view(np.int64)
@@ -140,13 +140,14 @@ def nearly_repeated(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int = 10, keep_columns: bool = False) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int = 5, keep_columns: bool = False) -> DataFrame:
     """Remove every line that repeats an earlier line of the corpus, exactly or with one word edited.
 
-    Lines are earlier by ``doc_id``, then by their place in the document.  Lines under
+    Lines are earlier by ``doc_id``, then by their place in the document. Lines under
     ``min_chars`` characters carry too little to be called copies and always stay, as do empty
-    lines; lines under ``min_words`` words are only compared exactly.  A line is judged against
-    all earlier lines of the input, also those removed themselves.
+    lines; lines under ``min_words`` words are only compared exactly, as one edited word is over
+    a fifth of them. A line is judged against all earlier lines of the input, also those removed
+    themselves.
 
     Returns (doc_id, text, n_removed) with the remaining lines in order, followed by the other
     columns of ``docs`` if ``keep_columns`` is set.  A text whose lines all

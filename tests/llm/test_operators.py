@@ -29,6 +29,7 @@ TEXTS = [
     "x " + PASSAGE + " y", LINE, LINE.replace(LINE.split()[7], "other"), LINE + " more", f"{prose(9)}\n{LINE}\n{prose(12)}",
     "a" * 5000, "ab " * 1500, prose(6000), *[prose(40) for _ in range(20)], *[PASSAGE + f" {i} " + prose(3) for i in range(30)],
     *[(prose(40)[: period - 1] + "\n") * 6 for period in (76, 77, 78)],
+    *["\n".join(" ".join(rng.choices(["northern", "southern", "river"], k=rng.randint(4, 9))) for _ in range(3)) for _ in range(20)],
 ]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(None, PASSAGE), (3, "\n\n")]
 
@@ -157,7 +158,7 @@ def test_lines_match_brute_force(docs, empty):
         left, own = [], []
         for text in [] if t is None else t.split("\n"):
             words = text.split()
-            near = lambda v: len(words) >= 10 and len(v.split()) >= 10 and line_dedup.one_edit_apart(words, v.split())
+            near = lambda v: len(words) >= 5 and len(v.split()) >= 5 and line_dedup.one_edit_apart(words, v.split())
             if len(text) < 20 or not any(text == v or near(v) for v in seen + own):
                 left.append(text)
             if len(text) >= 20:
