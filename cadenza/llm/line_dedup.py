@@ -52,8 +52,13 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
     return a[i + (len(a) == len(b)) :] == b[i + 1 :]
 
 
-def first_lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
-    """Every distinct long line of each document: (doc_id, line_no of its first copy, line hash, halves).
+def is_empty(line: str) -> bool:
+    """Whether a line holds nothing, apart from the rest of a CRLF line break."""
+    return line in ("", "\r")
+
+
+def first_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every distinct line that is not empty of each document: (doc_id, line_no of its first copy, line hash, halves).
 
     Lines under ``min_words`` words have no halves, as they are only compared exactly.
     """
@@ -64,7 +69,7 @@ def first_lines(docs: DataFrame, min_chars: int, min_words: int) -> DataFrame:
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 seen = {}
                 for i, line in enumerate(text.split("\n")):
-                    if len(line) >= min_chars and line not in seen:
+                    if line not in seen and not is_empty(line):
                         seen[line] = i
                 for line, i in seen.items():
                     words = line.split()
@@ -140,12 +145,11 @@ def nearly_repeated(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int = 5, keep_columns: bool = False) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 5, keep_columns: bool = False) -> DataFrame:
     """Remove every line that repeats an earlier line of the corpus, exactly or with one word edited.
 
-    Lines are earlier by ``doc_id``, then by their place in the document. Lines under
-    ``min_chars`` characters carry too little to be called copies and always stay, as do empty
-    lines; lines under ``min_words`` words are only compared exactly, as one edited word is over
+    Lines are earlier by ``doc_id``, then by their place in the document. Empty lines always
+    stay; lines under ``min_words`` words are only compared exactly, as one edited word is over
     a fifth of them. A line is judged against all earlier lines of the input, also those removed
     themselves.
 
@@ -155,7 +159,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int
     document, and rows with a NULL ``doc_id`` are returned unchanged.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    lines = saved(first_lines(known, min_chars, min_words), "lines")
+    lines = saved(first_lines(known, min_words), "lines")
     firsts = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("halves").alias("halves"))
     firsts = saved(firsts.select("first.*", "halves"), "distinct-lines")
     near = saved(nearly_repeated(known, firsts), "near-lines")
@@ -170,7 +174,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int
                 continue
             stay = set() if stay is None else set(stay)
             lines = text.split("\n")
-            left = [line for i, line in enumerate(lines) if len(line) < min_chars or i in stay]
+            left = [line for i, line in enumerate(lines) if i in stay or is_empty(line)]
             out.append(("\n".join(left), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 

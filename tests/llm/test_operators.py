@@ -30,6 +30,7 @@ TEXTS = [
     "a" * 5000, "ab " * 1500, prose(6000), *[prose(40) for _ in range(20)], *[PASSAGE + f" {i} " + prose(3) for i in range(30)],
     *[(prose(40)[: period - 1] + "\n") * 6 for period in (76, 77, 78)],
     *["\n".join(" ".join(rng.choices(["northern", "southern", "river"], k=rng.randint(4, 9))) for _ in range(3)) for _ in range(20)],
+    "Read on\r\n\r\nbelow\r\n\r\n", "Read on\r\n\r\nabove\r\n",
 ]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(None, PASSAGE), (3, "\n\n")]
 
@@ -159,9 +160,9 @@ def test_lines_match_brute_force(docs, empty):
         for text in [] if t is None else t.split("\n"):
             words = text.split()
             near = lambda v: len(words) >= 5 and len(v.split()) >= 5 and line_dedup.one_edit_apart(words, v.split())
-            if len(text) < 20 or not any(text == v or near(v) for v in seen + own):
+            if text in ("", "\r") or not any(text == v or near(v) for v in seen + own):
                 left.append(text)
-            if len(text) >= 20:
+            if text not in ("", "\r"):
                 own.append(text)
         seen += own
         want[i] = None if t is None else "\n".join(left)
