@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import saved, small_enough, table
 
 # Fixed masks over consecutive words: 1 takes part in the hash, 0 is ignored.
-MASKS = ("11011011", "110010111")
-SPAN = max(map(len, MASKS))
+# Whichever two of 13 words are replaced, one of these masks meets only equal words somewhere.
+MASKS = ("11011011", "110010111", "10001100111")
+SPAN = 9  # words of the shortest item
 
 
 def words_of(text: str) -> F.Column:
@@ -17,15 +20,19 @@ def words_of(text: str) -> F.Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(df: DataFrame, words: str) -> DataFrame:
-    """One row per word position and mask: ``at``, counted from 0, and the ``seed`` hash of the words under the mask."""
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
+def seeds(df: DataFrame, words: str, masks: Sequence[str] = MASKS) -> DataFrame:
+    """One row per mask and word position where it fits: ``at``, counted from 0, and the ``seed`` hash of the words under it."""
+    shortest = min(map(len, masks))
+    places = F.when(F.size(words) >= shortest, F.sequence(F.lit(0), F.size(words) - shortest))
     placed = df.withColumn("at", F.explode(places))
     hashes = [
-        F.xxhash64(F.lit(k), *(F.get(words, F.col("at") + i) for i, used in enumerate(mask) if used == "1"))
-        for k, mask in enumerate(MASKS)
+        F.when(
+            F.col("at") + len(mask) <= F.size(words),
+            F.xxhash64(F.lit(int("1" + mask, 2)), *(F.get(words, F.col("at") + i) for i, used in enumerate(mask) if used == "1")),
+        )
+        for mask in masks
     ]
-    return placed.withColumn("seed", F.explode(F.array(*hashes)))
+    return placed.withColumn("seed", F.explode(F.array(*hashes))).where("seed is not null")
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, agreement: float = 0.8) -> DataFrame:
@@ -34,7 +41,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 1
     A seed shared by a document and a benchmark item fixes how the two align.  The passage
     counts if, on that alignment, some ``window`` consecutive words (the whole item, if it is
     shorter) agree in at least ``agreement`` of the positions.  Items of equal words are
-    reported under the smallest ``item_id``.  Items shorter than the longest mask are too short
+    reported under the smallest ``item_id``.  Items under nine words are too short
     to be evidence and are never found; NULL and empty texts contain nothing.
 
     Returns one row per document and item: (doc_id, item_id, doc_start, item_start, n_words,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -201,6 +202,20 @@ def test_passages_are_found_despite_substitutions(spark, empty):
     assert decontamination.contaminated_passages(empty, bench).count() == 0
 
 
+def test_passages_are_found_wherever_a_fifth_of_the_words_differs(spark):
+    def replaced(item, places):
+        return " ".join("zzz" if i in places else w for i, w in enumerate(item))
+
+    long, short = prose(40).split(), prose(13).split()
+    texts = [replaced(long, range(k, 40, 5)) for k in range(5)]
+    texts += [replaced(short, pair) for pair in itertools.combinations(range(13), 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # In a window of 13 words, every fifth replaced leaves ten or eleven equal.
+    bench = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    got = decontamination.contaminated_passages(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1 if i < 5 else 2) for i in range(len(texts))]
+
+
 def test_classifier_learns_stems_it_has_seen():
     """The insults are invented words."""
     bad = lambda: f" grumbo{rng.choice(['x', 'la', 'ten'])} "
