@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,16 @@ from cadenza.llm.common import saved, small_enough, table
 # Fixed masks over consecutive words: 1 takes part in the hash, 0 is ignored.
 # Whichever two of 13 words are replaced, one of these masks meets only equal words somewhere.
 MASKS = ("11011011", "110010111", "10001100111")
-SPAN = 9  # words of the shortest item
+
+
+def masks_of(size: int, agreement: float) -> list[str]:
+    """Masks over a whole item of ``size`` words, one of which meets only equal words if enough of them agree.
+
+    The words are dealt into two groups more than words may differ; each mask leaves out as many groups as words.
+    """
+    spare = max(k for k in range(size) if size - k >= size * agreement)
+    dealt = [i % (spare + 2) for i in range(size)]
+    return sorted({"".join("01"[g not in out] for g in dealt) for out in combinations(range(spare + 2), spare)})
 
 
 def words_of(text: str) -> F.Column:
@@ -41,18 +52,21 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 1
     A seed shared by a document and a benchmark item fixes how the two align.  The passage
     counts if, on that alignment, some ``window`` consecutive words (the whole item, if it is
     shorter) agree in at least ``agreement`` of the positions.  Items of equal words are
-    reported under the smallest ``item_id``.  Items under nine words are too short
-    to be evidence and are never found; NULL and empty texts contain nothing.
+    reported under the smallest ``item_id``.  NULL and empty texts contain nothing.
 
     Returns one row per document and item: (doc_id, item_id, doc_start, item_start, n_words,
     n_equal) for the alignment with the most equal words, positions counted in words from 0.
     """
     items = benchmark.select("item_id", words_of("text").alias("item_words")).groupBy("item_words").agg(F.min("item_id").alias("item_id"))
-    items = saved(items.where(F.size("item_words") >= SPAN), "benchmark-words")
-    known = saved(seeds(items, "item_words").select("seed", "item_id", F.col("at").alias("item_at")), "benchmark-seeds")
+    items = saved(items.where(F.size("item_words") > 0), "benchmark-words")
+    size = F.size("item_words")
+    sizes = [r.size for r in items.where(size < window).select(size.alias("size")).distinct().collect()]
+    own = {n: masks_of(n, agreement) for n in sorted(sizes)}
+    parts = [seeds(items.where(size >= window), "item_words")] + [seeds(items.where(size == n), "item_words", masks) for n, masks in own.items()]
+    known = saved(reduce(DataFrame.unionByName, parts).select("seed", "item_id", F.col("at").alias("item_at")), "benchmark-seeds")
 
     words = docs.select("doc_id", words_of("text").alias("doc_words"))
-    hits = seeds(words, "doc_words").join(small_enough(known), "seed")
+    hits = seeds(words, "doc_words", [*MASKS, *(m for masks in own.values() for m in masks)]).join(small_enough(known), "seed")
     aligned = (
         hits.withColumn("shift", F.col("at") - F.col("item_at"))
         .join(small_enough(items, 100_000), "item_id")

@@ -216,6 +216,19 @@ def test_passages_are_found_wherever_a_fifth_of_the_words_differs(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, 1 if i < 5 else 2) for i in range(len(texts))]
 
 
+def test_short_items_are_found(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    texts, want = [], []
+    for n, item in items.items():
+        for places in itertools.combinations(range(n), n // 5):
+            want.append((len(texts), n))
+            texts.append("before " + " ".join("zzz" if i in places else w for i, w in enumerate(item)) + " after")
+        texts.append(" ".join(["zzz"] * (n // 5 + 1) + item[n // 5 + 1 :]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_passages(docs, bench).collect()) == want
+
+
 def test_classifier_learns_stems_it_has_seen():
     """The insults are invented words."""
     bad = lambda: f" grumbo{rng.choice(['x', 'la', 'ten'])} "
