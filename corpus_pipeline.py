@@ -34,17 +34,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return cleaned.select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add a ``row_key`` of its own to every row, as ids may be missing or repeated; saved, so that keys stay the same."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id; missing ids come last."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), words=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that contain a passage of the benchmark."""
-    found = decontamination.contaminated_passages(docs, table(spark, tables, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    found = decontamination.contaminated_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, tables, "benchmark"))
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

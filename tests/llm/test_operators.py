@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cadenza.llm import decontamination, exact_dedup, line_dedup, packed_ids, sentencepieces, simhash, substring_dedup, token_counts, toxicity, warc
 
 SCHEMA = "doc_id long, text string, line string, _share int, lang string"
@@ -229,6 +230,17 @@ def test_short_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_passages(docs, bench).collect()) == want
 
 
+def test_pipeline_drops_rows_with_missing_or_repeated_ids(spark, tmp_path):
+    copy, leak, other = prose(60), prose(30), prose(60)
+    rows = [(None, copy), (5, copy), (5, copy), (4, copy), (7, other), (None, leak), (7, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left)) == sorted([(4, copy), (7, other), (7, leak)])
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, left)) == sorted(map(str, docs.collect()[:5]))
+
+
 def test_classifier_learns_stems_it_has_seen():
     """The insults are invented words."""
     bad = lambda: f" grumbo{rng.choice(['x', 'la', 'ten'])} "
