@@ -259,14 +259,15 @@ def article_of(wrapper: Part) -> str:
         path, part = f"{path}/{chosen}", part.children[chosen]
 
 
-def layout_texts(wrapper: Part, article: str, pages: int, least: int = 8) -> list[str]:
-    """Paths of texts inside the article that are equal on all of at least ``least`` pages, headings left aside.
+def layout_texts(wrapper: Part, article: str, least: int = 8) -> list[str]:
+    """Paths of texts that stand in every article, in at least ``least`` of them, and are always equal; headings are left aside.
 
     If no text differs, the pages are copies of each other and none of it is layout.
     """
     part = wrapper
     for name in article.split("/")[1:]:
         part = part.children[name]
+    least = max(part.times, least)
     found, differing = [], False
     todo = [(article, part)]
     while todo:
@@ -275,7 +276,7 @@ def layout_texts(wrapper: Part, article: str, pages: int, least: int = 8) -> lis
         if path.endswith("/" + TEXT):
             same = part.low == part.high
             differing |= not same
-            if same and part.times >= max(pages, least) and not HEADINGS & {n.split(".")[0] for n in path.split("/")}:
+            if same and part.times >= least and not HEADINGS & {n.split(".")[0] for n in path.split("/")}:
                 found.append(path)
     return sorted(found) if differing else []
 
@@ -296,7 +297,7 @@ def wrappers(pages: DataFrame, rare: float = 0.01) -> DataFrame:
         pages = int(rows["pages"].iloc[0])
         wrapper = wrapper_of(rows[["path", "before", "times", "parents", "letters", "linked", "low", "high"]].itertuples(index=False, name=None), pages)
         article = article_of(wrapper)
-        return pd.DataFrame([(rows["host"].iloc[0], wrapper.expression(), article, layout_texts(wrapper, article, pages))], columns=["host", "wrapper", "article", "layout"])
+        return pd.DataFrame([(rows["host"].iloc[0], wrapper.expression(), article, layout_texts(wrapper, article))], columns=["host", "wrapper", "article", "layout"])
 
     inferred = usual.groupBy("host").applyInPandas(infer, "host string, wrapper string, article string, layout array<string>")
     return sizes.join(inferred, "host", "left")
