@@ -242,8 +242,9 @@ def wrapper_of(rows: Iterable[tuple], pages: int) -> Part:
 def article_of(wrapper: Part) -> str:
     """Path of the element that holds the article, from the root down to where the text divides.
 
-    Elements that are apart don't count.  ``article`` and ``main`` win over other elements; else
-    the child with at least half of the text outside links is entered.
+    Elements that are apart don't count.  ``article`` and ``main`` win over other elements if at
+    least half of the pages have them; else the child with at least half of the text outside links
+    is entered.
     """
 
     def letters(part: Part, inside: bool) -> int:
@@ -252,7 +253,8 @@ def article_of(wrapper: Part) -> str:
     path, part = "", wrapper
     while True:
         sizes = {n: letters(p, False) for n, p in part.children.items() if n.split(".")[0] in CONTAINERS and not is_apart(n, False)}
-        marked = {n: size for n, size in sizes.items() if n.split(".")[0] in ("article", "main") or "main" in n.split(".")[1:]}
+        usual = {n: size for n, size in sizes.items() if 2 * part.children[n].parents >= part.times}
+        marked = {n: size for n, size in usual.items() if n.split(".")[0] in ("article", "main") or "main" in n.split(".")[1:]}
         chosen = max(sorted(marked or sizes), key=(marked or sizes).get, default=None)
         if chosen is None or not marked and (2 * sizes[chosen] < letters(part, False) or part.children[chosen].times > part.children[chosen].parents):
             return path
