@@ -11,11 +11,11 @@ SCHEMA = "page_id long, url string, html string, host string, pages int, text st
 
 NEWS = """<!DOCTYPE html><html class=no-sidebar><head><title>Site</title><style>p{{}}</style></head><body class="has-comments">
 <header class="site"><a href="/">Daily</a><p>All the news</p></header><div class="cookie-notice"><p>We use cookies, quite a lot of them, as you can see.</p></div>
-<div id="main-content" class="c{i}"><h1>Title {i}</h1><div class="byline">By A &amp; B</div>
+<div id="main-content" class="c{i}"><h1>Title {i}</h1><div class="byline">By A{i} &amp; B</div>
 <p>First <a href="x">linked</a> text{i}.<br>Same   block.<p>Second &lt;b&gt; one&nbsp;here<ul><li>item {i}<li>other</ul>
 <script>document.write("</div><p>no</p>")</script><form><p>Your mail</p><input name=q></form><!-- <p>hidden</p> --><div class="bar">Hand this on</div><div class="ad-box">Buy</div></div>
 <div class="sidebar"><p>{long}</p></div><section id="comments"><p>I disagree with all of this. {long}</p></section><footer>&copy; Daily</footer>"""
-NEWS_TEXT = "Title {i}\nBy A & B\nFirst linked text{i}. Same block.\nSecond <b> one here\nitem {i}\nother"
+NEWS_TEXT = "Title {i}\nBy A{i} & B\nFirst linked text{i}. Same block.\nSecond <b> one here\nitem {i}\nother"
 
 
 def news(i: int) -> str:
