@@ -42,7 +42,7 @@ def word_counts(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Dat
             for text in rows["text"]:
                 if text:
                     seen.update(find_runs(text.encode().translate(LOWER)))
-                if len(seen) > 300_000:
+                if len(seen) > 100_000:
                     yield counted()
         yield counted()
 
@@ -121,10 +121,10 @@ def near_pairs(words: list[str], others: list[str]) -> Iterator[tuple[np.ndarray
     tree = LetterTree(letter_counts(known := code_points(others)))
     same = len(words[0]) == len(others[0])
     asked = code_points(words)
-    step = max(1, 32_768 // len(others[0]))
+    step = max(1, 8_192 // len(others[0]))
     for a in range(0, len(words), step):
         i, k = tree.reach(letter_counts(asked[a : a + step]), losses=int(same))
-        for b in range(0, len(i), slice_size := max(1, 4_000_000 // len(others[0]))):
+        for b in range(0, len(i), slice_size := max(1, 1_000_000 // len(others[0]))):
             pair = slice(b, b + slice_size)
             near = one_edit(asked[a + i[pair]], known[k[pair]])
             yield a + i[pair][near], k[pair][near]
