@@ -129,13 +129,13 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
     """
     model = ToxicityModel.new(buckets=2**19, size=12, filters=8, seed=seed)
     empty = len(model.embedding) - 1
-    split = [find_words(t.lower()) for t in texts]
-    known = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+    known: dict[str, int] = {}
+    docs = [np.array([known.setdefault(w, len(known)) for w in find_words(t.lower())], np.int32) for t in texts]
     parts = model.parts(list(known))
     nothing = len(known)  # the empty word, with one part
     parts = WordParts(np.append(parts.rows, empty), np.append(parts.shares, np.float32(1)), np.append(parts.begin, len(parts.rows)), np.append(parts.size, 1))
     gap = [nothing] * PAD
-    docs = [np.array([known[w] for w in words] + gap, np.int32) for words in split]
+    docs = [np.append(words, np.array(gap, np.int32)) for words in docs]
     y = np.array(labels, np.float32)
     squares = {name: np.full_like(getattr(model, name), 1e-6) for name in ("embedding", "filters", "bias", "weights")}
     square = 1e-6
@@ -239,15 +239,17 @@ def learned(shares: dict[int, float]) -> F.Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_bytes: int = 50_000) -> ToxicityModel:
     """Train on about ``per_class`` documents of each label, and on at most four fifths of them.
 
-    ``labels`` has (doc_id, toxic).  Without documents of both labels the model scores everything 0.
+    ``labels`` has (doc_id, toxic).  Documents over ``max_bytes`` are scored but not learned from,
+    which bounds what the driver holds.  Without documents of both labels the model scores everything 0.
     """
     known = known_labels(labels)
     shares = {r.toxic: min(0.8, per_class / r["count"]) for r in known.groupBy("toxic").count().collect()}
-    picked = known.where(learned(shares))
-    rows = docs.select("doc_id", "text").join(picked, "doc_id").where("text is not null").drop("doc_id").collect()
+    picked = F.broadcast(known.where(learned(shares)))  # about 2 * per_class short rows at any size
+    short = F.octet_length("text") <= max_bytes
+    rows = docs.select("doc_id", "text").where(short).join(picked, "doc_id").drop("doc_id").collect()
     rows.sort(key=lambda r: zlib.crc32(r.text.encode()))
     if len({r.toxic for r in rows}) < 2:
         model = ToxicityModel.new(buckets=2, size=2, filters=1, seed=0)
