@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Sequence
+from sys import getsizeof
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,26 +49,42 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size:
 
 
 class WordCache(dict):
-    """A per-worker memo of a function of one word; ``trim`` keeps its memory bounded."""
+    """A per-worker memo of a function of one word.
 
-    def __init__(self, compute: Callable, limit: int = 250_000):
+    ``trim`` keeps its memory under twice ``limit`` bytes: a full memo is set aside, and words
+    that are still in use come back from there.
+    """
+
+    def __init__(self, compute: Callable, limit: int = 24_000_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.size = 0
+        self.aside: dict = {}
 
     def __missing__(self, word):
-        value = self[word] = self.compute(word)
+        value = self.aside.get(word)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
+        self.size += 100 + getsizeof(word) + getsizeof(value)
         return value
 
     def trim(self) -> None:
-        """Forget everything once the memo is full; call it between documents."""
-        if len(self) > self.limit:
+        """Set a full memo aside; call it between documents."""
+        if self.size > self.limit:
+            self.aside = dict(self)
             self.clear()
+            self.size = 0
 
 
-def small_enough(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast of a saved table of short rows if it has at most ``limit`` of them."""
-    return F.broadcast(df) if df.count() <= limit else df
+def small_enough(df: DataFrame, limit: int = 1_000_000, items: str | None = None) -> DataFrame:
+    """Hint a broadcast of a saved table of short rows if it has at most ``limit`` of them.
+
+    If the rows hold an array ``items``, its elements count as well.
+    """
+    size = F.lit(1) if items is None else 1 + F.size(items)
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= limit else df
 
 
 _held: dict = {}
@@ -84,3 +101,10 @@ def held_by_worker(build: Callable, shared):
         gc.collect()
         _held[key] = (build(shared), shared)
     return _held[key][0]
+
+
+def release_held() -> None:
+    """Free what ``held_by_worker`` keeps in this worker; for operators that need the memory themselves."""
+    if _held:
+        _held.clear()
+        gc.collect()

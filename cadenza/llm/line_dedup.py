@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cadenza.llm.common import attach_groups, saved, small_enough, table
+from cadenza.llm.common import attach_groups, release_held, saved, small_enough, table
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 WHOLE = -1
@@ -64,6 +64,7 @@ def first_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_held()
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
@@ -98,7 +99,7 @@ def nearly_repeated(docs: DataFrame, lines: DataFrame) -> DataFrame:
                 out += [(doc_id, w["line_no"], w["low"], w["high"], split[w["line_no"]]) for w in wanted]
             yield pd.DataFrame(out, columns=["doc_id", "line_no", "low", "high", "text"])
 
-    near = docs.join(small_enough(close), "doc_id").mapInPandas(pick, "doc_id long, line_no int, low int, high int, text string")
+    near = docs.join(small_enough(close, items="wanted"), "doc_id").mapInPandas(pick, "doc_id long, line_no int, low int, high int, text string")
     texts = saved(near, "line-candidate-texts")
 
     @F.pandas_udf("array<struct<at: int, variant: long>>")

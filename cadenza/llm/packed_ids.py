@@ -62,7 +62,7 @@ class IdEncoder:
                 word = "".join([symbols[b] for b in word.encode()])
             return serialized([t.id for t in model.tokenize(word)])
 
-        self.words = WordCache(word_ids, limit=500_000)
+        self.words = WordCache(word_ids, limit=48_000_000)
         self.parts = WordCache(lambda part: serialized(tokenizer.encode(part, add_special_tokens=False).ids))
         probe = " ".join(f"In{c}{c}n't \n{c}7" for c in PLAIN)
         if self.encode(probe) != self.parts.compute(probe):

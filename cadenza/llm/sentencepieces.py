@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.common import WordCache, held_by_worker, table
 
 SPACE = "▁"
+SLICE = 250  # documents
 
 
 @dataclass(frozen=True)
@@ -156,9 +157,11 @@ def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     @F.pandas_udf("ids array<int>, restored boolean")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = held_by_worker(PieceCodec, model.value)
-        for texts in batches:
-            ids = [codec.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == t for i, t in zip(ids, texts)]})
+        for batch in batches:
+            for a in range(0, len(batch), SLICE):  # so that only a few results are held at once
+                texts = batch.iloc[a : a + SLICE]
+                ids = [codec.encode(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == t for i, t in zip(ids, texts)]})
 
     text = docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("coded"))
     return text.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_pieces"), "coded.restored")
