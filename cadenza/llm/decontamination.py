@@ -52,7 +52,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 1
     A seed shared by a document and a benchmark item fixes how the two align.  The passage
     counts if, on that alignment, some ``window`` consecutive words (the whole item, if it is
     shorter) agree in at least ``agreement`` of the positions.  Items of equal words are
-    reported under the smallest ``item_id``.  NULL and empty texts contain nothing.
+    reported under the smallest ``item_id``.  NULL and empty texts contain nothing.  Rows that
+    share a ``doc_id`` are reported as one document, and so are all rows without one.
 
     Returns one row per document and item: (doc_id, item_id, doc_start, item_start, n_words,
     n_equal) for the alignment with the most equal words, positions counted in words from 0.
@@ -65,11 +66,14 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 1
     parts = [seeds(items.where(size >= window), "item_words")] + [seeds(items.where(size == n), "item_words", masks) for n, masks in own.items()]
     known = saved(reduce(DataFrame.unionByName, parts).select("seed", "item_id", F.col("at").alias("item_at")), "benchmark-seeds")
 
+    # Only ids and positions pass through the join on seeds; words are fetched for documents with a hit.
     words = docs.select("doc_id", words_of("text").alias("doc_words"))
-    hits = seeds(words, "doc_words", [*MASKS, *(m for masks in own.values() for m in masks)]).join(small_enough(known), "seed")
+    placed = seeds(words, "doc_words", [*MASKS, *(m for masks in own.values() for m in masks)]).select("doc_id", "at", "seed")
+    hits = placed.join(small_enough(known), "seed").select(F.col("doc_id").alias("hit_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    hits = saved(hits.distinct(), "benchmark-hits")
     aligned = (
-        hits.withColumn("shift", F.col("at") - F.col("item_at"))
-        .join(small_enough(items, 100_000), "item_id")
+        words.join(small_enough(hits), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .join(small_enough(items, items="item_words"), "item_id")
         .select(
             "doc_id",
             "item_id",
