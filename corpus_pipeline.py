@@ -17,26 +17,36 @@ from cadenza.llm import decontamination, line_dedup, sentencepieces, simhash, to
 from cadenza.llm.common import saved, table
 
 
+EVIDENCE = 8  # equal words from which a benchmark passage makes a document unusable; shorter ones occur by chance
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` beside whole rows in ``row``, so that what a stage adds never clashes with a column."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents whose toxicity reaches the threshold of their language."""
     labels = table(spark, tables, "labels")
     model = toxicity.fit(table(spark, tables, "documents"), labels)
-    scored = saved(toxicity.with_scores(docs, model).drop("toxic"), "scored-documents")
-    thresholds = model.thresholds | toxicity.calibrate(scored.where("text is not null"), labels, model.shares)
-    return scored.where(~toxicity.rejected(thresholds)).select(*docs.columns)
+    scored = saved(toxicity.with_scores(packed(docs, "doc_id", "text", "lang"), model).drop("toxic", "text"), "scored-documents")
+    thresholds = model.thresholds | toxicity.calibrate(scored.where("row.text is not null"), labels, model.shares)
+    return scored.where(~toxicity.rejected(thresholds)).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Remove lines that repeat earlier ones; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.without_repeated_lines(docs, keep_columns=True).drop("n_removed")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = line_dedup.without_repeated_lines(docs.select("doc_id", "text", F.struct(F.lit(0).alias(""), *others).alias("row")), keep_columns=True)
+    current = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        current["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return cleaned.select(*(current[c] if c in current else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add a ``row_key`` of its own to every row, as ids may be missing or repeated; saved, so that keys stay the same."""
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """(row, row_key, doc_id, text): rows with a key of their own, as ids may be missing or repeated; saved, so that keys stay the same."""
+    return saved(packed(docs).withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents").select("*", "row.doc_id", "row.text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -46,14 +56,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
     kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave out documents that contain a passage of the benchmark."""
+    """Leave out documents that contain a passage of the benchmark with at least ``EVIDENCE`` equal words."""
     keyed = with_row_keys(docs)
     found = decontamination.contaminated_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, tables, "benchmark"))
-    return keyed.join(found.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    found = found.where(F.col("n_equal") >= EVIDENCE).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(found, "row_key", "left_anti").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
