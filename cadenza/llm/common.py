@@ -55,7 +55,7 @@ class WordCache(dict):
     that are still in use come back from there.
     """
 
-    def __init__(self, compute: Callable, limit: int = 24_000_000):
+    def __init__(self, compute: Callable, limit: int = 64_000_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
