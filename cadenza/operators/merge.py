@@ -19,7 +19,7 @@ from cadenza.operators.versions import latest_per_key
 from cadenza.sources import fs
 
 
-def _committed(spark: SparkSession, table_dir: str) -> list[int]:
+def committed(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed snapshots as (number, folder), oldest first."""
     out = []
     for name in fs.children(spark, table_dir):
@@ -31,7 +31,7 @@ def _committed(spark: SparkSession, table_dir: str) -> list[int]:
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed snapshot, or None for an empty table."""
-    done = _committed(spark, table_dir)
+    done = committed(spark, table_dir)
     return done[-1][1] if done else None
 
 
@@ -47,7 +47,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_dir: str, key:
 
     Returns the folder of the snapshot that is current afterwards.
     """
-    done = _committed(spark, table_dir)
+    done = committed(spark, table_dir)
     if number is not None and number in {n for n, _ in done}:
         return current_snapshot(spark, table_dir)
     schema = incoming.schema
@@ -66,7 +66,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_dir: str, key:
 
 def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, number: int) -> str | None:
     """Write ``df`` as snapshot ``number`` unless that number is already committed (a replayed batch)."""
-    if number in {n for n, _ in _committed(spark, table_dir)}:
+    if number in {n for n, _ in committed(spark, table_dir)}:
         return current_snapshot(spark, table_dir)
     path = f"{table_dir.rstrip('/')}/v={number:010d}.{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
@@ -75,4 +75,4 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str, number: i
 
 def committed_folders(spark: SparkSession, table_dir: str) -> list[str]:
     """Every committed snapshot folder, oldest first (for tables that append one folder per batch)."""
-    return [p for _, p in _committed(spark, table_dir)]
+    return [p for _, p in committed(spark, table_dir)]

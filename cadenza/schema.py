@@ -66,5 +66,14 @@ TABLES: dict[str, T.StructType] = {
     "invoice_line": INVOICE_LINE,
 }
 
+# Tables that only some jobs read: invoices as delivered, file after file, and sales in the store's app.
+INVOICE_FEED = _struct(
+    ("invoice_id", ID), ("customer_id", ID), ("invoice_date", TS), ("billing_city", TEXT),
+    ("billing_country", TEXT), ("total", MONEY), ("loaded_at", TS),
+)
+APP_SALE = _struct(("invoice_id", ID), ("customer_id", ID), ("track_id", ID), ("sold_at", TS))
+INVOICE_FEEDS = ("invoice_feed_1", "invoice_feed_2", "invoice_feed_3", "invoice_feed_4")
+SIDE_TABLES: dict[str, T.StructType] = {name: INVOICE_FEED for name in INVOICE_FEEDS} | {"app_sale": APP_SALE}
+
 # Tables whose size is fixed by the business (staff, genres, media types), not by sales volume.
 FIXED_SIZE = frozenset({"employee", "genre", "media_type"})

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.schema import FIXED_SIZE, TABLES
+from cadenza.schema import FIXED_SIZE, SIDE_TABLES, TABLES
 
 
 class Store:
@@ -27,7 +27,7 @@ class Store:
         read: Callable[[str], DataFrame] | None = None,
     ):
         self.spark = spark
-        self._read = read or (lambda name: spark.read.schema(TABLES[name]).parquet(self.path(name)))
+        self._read = read or (lambda name: spark.read.schema((TABLES | SIDE_TABLES)[name]).parquet(self.path(name)))
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
@@ -38,7 +38,7 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if name not in TABLES:
+            if name not in TABLES and name not in SIDE_TABLES:
                 raise KeyError(f"unknown store table {name!r}")
             self._frames[name] = self._read(name)
         return self._frames[name]
