@@ -12,6 +12,7 @@ import duckdb
 STORE_TABLES = (
     "employee", "genre", "media_type", "artist", "album", "track", "playlist",
     "playlist_track", "shopper", "invoice", "invoice_line",
+    "invoice_feed_1", "invoice_feed_2", "invoice_feed_3", "invoice_feed_4", "app_sale",
 )
 
 
