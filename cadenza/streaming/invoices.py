@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators import merge
+from cadenza.operators.listed import ListedTable
 from cadenza.operators.sessions import sessionize
 from cadenza.operators.versions import latest_per_key
+from cadenza.plans.upkeep import take_in_delivery
 from cadenza.schema import INVOICE, INVOICE_LINE
 from cadenza.session import new_run_dir
 
@@ -79,17 +81,16 @@ INGESTED_COLUMNS = ("invoice_id", "customer_id", "invoice_date", "billing_city",
 def ingest_invoice_stream(spark: SparkSession, source: str, out_dir: str | None = None, glob: str | None = "invoice.parquet", files_per_batch: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Keep a current invoice table up to date from the feed: per invoice_id the latest loaded_at wins.
 
-    Each batch is merged into the table as snapshot ``batch id + 1`` (see
-    ``cadenza.operators.merge``); a replayed batch finds its snapshot committed and does nothing.
+    Each batch is taken in as one delivery (see ``cadenza.plans.upkeep``), which rewrites only the
+    sale months that it changes; a replayed batch finds itself taken in and does nothing.
     """
     out = out_dir or new_run_dir(spark, "ingest_invoice_stream")
-    table = f"{out}/current_invoice"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_latest(spark, batch, table, "invoice_id", "loaded_at", number=batch_id + 1)
+        take_in_delivery(batch, out, batch_id + 1)
 
     _run_batches(read_feed(spark, source, INVOICE, glob, files_per_batch), f"{out}/_checkpoint", handle, stop_after_batches=stop_after_batches)
-    return merge.read_current(spark, table, INVOICE).select(*INGESTED_COLUMNS)
+    return ListedTable(spark, f"{out}/current_invoice", INVOICE).read().select(*INGESTED_COLUMNS)
 
 
 # ---------------------------------------------------------------- stream_daily_country_revenue
