@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.skew import join_shared
 from cadenza.plans.sales import current_invoices_of
 from cadenza.store import open_store
 
@@ -37,7 +38,7 @@ def approx_distinct_buyers_per_genre(spark: SparkSession, tables) -> DataFrame:
         .distinct()
     )
     return (
-        pairs.join(s.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id"), "track_id")
+        join_shared(pairs, s.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id"), "track_id", "customer_id")
         .groupBy("genre_id")
         .agg(_distinct_estimate("customer_id").alias("buyers_estimate"))
         .orderBy("genre_id")

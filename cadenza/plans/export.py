@@ -1,9 +1,8 @@
 """Run every store report and save its rows, one folder per report, resumable after a stop.
 
-Each report is written into an attempt folder ``<out>/<report>/attempt=<id>`` and is complete
-once Spark commits it (the attempt holds ``_SUCCESS``).  A restart skips reports with a
-committed attempt and writes a fresh attempt for the others; an attempt cut short before its
-commit is never read.  Runs share a folder only if the caller gives both the same ``run_id`` or
+Each report is written aside, under ``<out>/_attempts``, and moved to ``<out>/<report>`` once it is
+whole.  A restart skips reports that have a folder and writes the others anew, so that the
+folders end the same as after an uninterrupted run; what a stopped attempt left stays aside.  Runs share a folder only if the caller gives both the same ``run_id`` or
 ``out_dir``, so new data or a corrected report never meets results of an earlier run.  Rows are written in the report's own order.
 """
 
@@ -20,14 +19,6 @@ from cadenza.sources import fs
 from cadenza.store import open_store
 
 
-def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    for name in fs.children(spark, folder):
-        path = f"{folder}/{name}"
-        if name.startswith("attempt=") and fs.is_complete(spark, path):
-            return path
-    return None
-
-
 def save_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save one report's rows, in its order, as Parquet or as CSV with a header line."""
     writer = df.write.mode("errorifexists")
@@ -52,19 +43,18 @@ def export_reports(spark: SparkSession, tables, out_dir: str | None = None, run_
     for report in reports.REPORTS:
         name = report.__name__
         folder = f"{out}/{name}"
-        done = committed_attempt(spark, folder)
-        if done is None:
+        if not fs.is_complete(spark, folder):
             if fail_after is not None and written >= fail_after:
                 raise RuntimeError(f"export stopped before {name}")
             obs = Observation(f"export_{name}")
-            attempt = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+            attempt = f"{out}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
             report(spark, s).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(attempt)
             back = spark.read.parquet(attempt)
             if back.count() != obs.get["rows"]:
                 raise RuntimeError(f"{name}: wrote {obs.get['rows']} rows, read back a different count")
-            done = attempt
+            fs.move(spark, attempt, folder)
             written += 1
-        parts.append(spark.read.parquet(done).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
+        parts.append(spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

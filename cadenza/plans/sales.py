@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.exprs import mean_half_up, line_revenue, pct_half_up, yr_mo
 from cadenza.operators.ranking import rows_before, top_per_group
+from cadenza.operators.skew import join_shared
+from cadenza.operators.stored import stored_once
 from cadenza.operators.versions import latest_per_key
 from cadenza.store import Store, open_store
 
@@ -400,7 +402,7 @@ def revenue_concentration(spark: SparkSession, tables) -> DataFrame:
     """
     s = open_store(spark, tables)
     spend = current_invoices_of(s).groupBy("customer_id").agg(F.sum("total").alias("spend"))
-    values = spend.groupBy("spend").agg(F.count(F.lit(1)).alias("c"))
+    values = stored_once(spend.groupBy("spend").agg(F.count(F.lit(1)).alias("c")), "spend-values")
     n = values.agg(F.sum("c")).scalar()
     all_spend = values.agg(F.sum(F.col("spend") * F.col("c"))).scalar()
     ranked = rows_before(values, "spend", out="greater", descending=True, weight="c")
@@ -690,7 +692,7 @@ def album_buyer_depth(spark: SparkSession, tables) -> DataFrame:
     track_album = s.track.where(F.col("album_id").isNotNull()).select("track_id", "album_id").distinct()
     sizes = track_album.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks"))
     per_buyer = (
-        bought.join(track_album, "track_id")
+        join_shared(bought, track_album, "track_id", "customer_id")
         .groupBy("customer_id", "album_id")
         .agg(F.count(F.lit(1)).alias("k"))
     )

@@ -27,3 +27,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run wrote to ``target``, which must not exist yet."""
+    fs, p = _fs(spark, source)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(p, new):
+        raise FileExistsError(f"could not move {source} to {target}")

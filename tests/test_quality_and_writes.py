@@ -145,18 +145,28 @@ def test_sorted_tracks_files_hold_disjoint_ranges(spark, sf01):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
-def test_export_resumes_after_a_stop(spark, sf01):
-    out = _scratch()
-    with pytest.raises(RuntimeError):
-        export.export_reports(spark, sf01, out_dir=out, fail_after=5)
-    first_done = {d for d in os.listdir(out) if export.committed_attempt(spark, f"{out}/{d}")}
-    assert len(first_done) == 5
+def test_export_resumes_after_a_stop(spark, sf01, monkeypatch):
+    from cadenza.plans import reports
+    from cadenza.sources import fs
+
+    out, move, moved = _scratch(), fs.move, []
+
+    def stop_at_sixth(spark, source, target):
+        if len(moved) == 5:
+            raise RuntimeError("stopped while finishing a report")
+        move(spark, source, target)
+        moved.append(os.path.basename(target))
+
+    monkeypatch.setattr(fs, "move", stop_at_sixth)
+    with pytest.raises(RuntimeError, match="stopped"):
+        export.export_reports(spark, sf01, out_dir=out)
+    monkeypatch.undo()
+    assert {d for d in os.listdir(out) if d != "_attempts"} == set(moved)
+    written = {d: os.stat(f"{out}/{d}/_SUCCESS").st_mtime_ns for d in moved}
     counts = {r.report_name: r.row_count for r in export.export_reports(spark, sf01, out_dir=out).collect()}
     assert len(counts) == 26
-    for d in first_done:
-        assert len(os.listdir(f"{out}/{d}")) == 1
-    from cadenza.plans import reports
-
+    assert all(os.stat(f"{out}/{d}/_SUCCESS").st_mtime_ns == at for d, at in written.items())
+    assert all(spark.read.parquet(f"{out}/{d}").count() == n for d, n in counts.items())
     assert counts["invoices_by_country"] == reports.invoices_by_country(spark, Store(spark, sf01)).count()
 
 
