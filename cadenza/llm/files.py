@@ -20,11 +20,19 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return path if "://" in path or path.startswith("file:") else f"file://{path}"
 
 
+def arrow_uri(folder: str) -> str:
+    """``folder`` as Arrow spells it: Hadoop's names for S3 become s3, and local folders get an empty host."""
+    scheme, _, rest = folder.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    return f"file:///{rest.lstrip('/')}" if scheme == "file" else folder
+
+
 def open_store(folder: str):
     """The file system of ``folder`` and its path there."""
     from pyarrow import fs
 
-    store, path = fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
+    store, path = fs.FileSystem.from_uri(arrow_uri(folder))
     store.create_dir(path, recursive=True)
     return store, path
 
