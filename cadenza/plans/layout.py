@@ -7,35 +7,23 @@
 - ``write_sorted_tracks``: range-partitioned and sorted by length, so each file covers a
   disjoint length range and Parquet min/max statistics let a range filter skip the rest.
 
-Each job returns what it wrote, read back, and fails when the read-back count differs from
-the count observed while writing.
+Each job returns what it wrote, read back, and fails if those are not the rows of the source.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.operators.compare import digest, require_digest
 from cadenza.schema import INVOICE, TRACK
 from cadenza.session import new_run_dir
 from cadenza.store import open_store
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def _check(back: DataFrame, obs: Observation, what: str) -> DataFrame:
-    n = back.count()
-    if n != obs.get["rows"]:
-        raise RuntimeError(f"{what}: wrote {obs.get['rows']} rows, read back {n}")
-    return back
-
-
 def write_bucketed_sales(spark: SparkSession, tables, out_dir: str | None = None, buckets: int | None = None, prefix: str | None = None) -> DataFrame:
     """Save invoice and invoice_line as tables bucketed and sorted by invoice_id; return the lines read back.
 
@@ -49,16 +37,16 @@ def write_bucketed_sales(spark: SparkSession, tables, out_dir: str | None = None
     name = prefix or f"cadenza_sales_{uuid.uuid4().hex[:12]}"
     results = {}
     for table in ("invoice", "invoice_line"):
-        df, obs = _observed(s.table(table), table)
+        source = s.table(table)
         (
-            df.repartition(n, "invoice_id")  # one file per bucket, so every bucket is sorted as a whole
+            source.repartition(n, "invoice_id")  # one file per bucket, so every bucket is sorted as a whole
             .write.bucketBy(n, "invoice_id")
             .sortBy("invoice_id")
             .format("parquet")
             .option("path", f"{out}/{table}")
             .saveAsTable(f"{name}_{table}")
         )
-        results[table] = _check(spark.table(f"{name}_{table}"), obs, f"{name}_{table}")
+        results[table] = require_digest(spark.table(f"{name}_{table}"), digest(source), f"{name}_{table}")
     return results["invoice_line"]
 
 
@@ -88,11 +76,10 @@ def write_partitioned_invoices(spark: SparkSession, tables, out_dir: str | None
     """
     s = open_store(spark, tables)
     path = f"{out_dir or new_run_dir(spark, 'write_partitioned_invoices')}/invoice"
-    df, obs = _observed(s.invoice, "invoice")
-    keyed = df.withColumn("country_key", country_key(F.col("billing_country")))
+    keyed = s.invoice.withColumn("country_key", country_key(F.col("billing_country")))
     keyed.repartition("country_key", F.pmod(F.hash("invoice_id"), F.lit(FILES_PER_COUNTRY))).write.partitionBy("country_key").parquet(path)
     back = spark.read.schema(INVOICE).option("basePath", path).parquet(path).select(*INVOICE.fieldNames())
-    return _check(back, obs, path)
+    return require_digest(back, digest(s.invoice), path)
 
 
 def read_invoices_of_country(spark: SparkSession, path: str, country: str) -> DataFrame:
@@ -111,9 +98,8 @@ def write_sorted_tracks(spark: SparkSession, tables, out_dir: str | None = None,
     path = f"{out_dir or new_run_dir(spark, 'write_sorted_tracks')}/track"
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = s.track.repartitionByRange(n, "milliseconds").sortWithinPartitions("milliseconds")
-    df, obs = _observed(ranged, "track")
-    df.write.parquet(path)
-    return _check(spark.read.schema(TRACK).parquet(path), obs, path)
+    ranged.write.parquet(path)
+    return require_digest(spark.read.schema(TRACK).parquet(path), digest(s.track), path)
 
 
 WRITE_BUCKETED_SALES_SQL = "SELECT * FROM invoice_line"
