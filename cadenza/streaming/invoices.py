@@ -7,8 +7,8 @@ replayed batch cannot apply twice: file sinks commit through Spark's sink log, a
 ``foreachBatch`` sinks write one snapshot or folder per batch id and skip a batch id that is
 already committed.  None of the results depend on how the feed is cut into batches.
 
-``source`` is a folder of Parquet files; ``glob`` picks the feed's files in it (the table
-folders of the store hold ``invoice.parquet`` and ``invoice_line.parquet`` side by side).
+``source`` is a folder of Parquet files; ``glob`` picks the feed's files or folders of files in it
+(the store holds ``invoice.parquet`` and ``invoice_line.parquet`` side by side, each one file or a folder).
 ``out_dir`` holds the job's checkpoint and result tables; without it each run takes a fresh
 folder under the session's shared checkpoint location.
 """
@@ -44,11 +44,10 @@ def instant_as_ntz(c: F.Column) -> F.Column:
 
 def read_feed(spark: SparkSession, source: str, schema, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    # the braces make a pattern of a plain name too, which a stream may read whether it names a file or a folder
+    return reader.parquet(f"{source}/{{{glob}}}" if glob else source)
 
 
 def _drain(writer, checkpoint: str, stop_after_batches: int | None = None) -> None:
@@ -202,7 +201,7 @@ def stream_hourly_revenue_watermark(spark: SparkSession, source: str, out_dir: s
         )
     )
     _drain(hourly.writeStream.outputMode("append").format("parquet").option("path", sink), f"{out}/_checkpoint", stop_after_batches)
-    return spark.read.parquet(sink)
+    return spark.read.schema("hour_start timestamp_ntz, hour_end timestamp_ntz, invoices bigint, revenue decimal(22,2)").parquet(sink)
 
 
 # ---------------------------------------------------------------- stream_running_top_tracks

@@ -160,3 +160,16 @@ def test_hourly_watermark_drops_only_late_rows(spark):
     hours = {r.hour_start: r.invoices for r in got.collect()}
     assert t(2020, 1, 1, 9, 0) not in hours
     assert hours.get(t(2020, 1, 1, 10, 0)) == 1 and hours.get(t(2020, 1, 1, 13, 0)) == 1
+
+
+@pytest.mark.parametrize("files", [0, 3])
+def test_hourly_revenue_of_a_table_kept_as_a_folder(spark, files):
+    # made-up invoices, one an hour; a folder without files is a feed that has not begun
+    t = dt.datetime
+    folder = tempfile.mkdtemp(prefix="cadenza-feed-")
+    rows = [(i, 1, t(2020, 1, 1, 8 + i), "a", "c", None, "X", None, decimal.Decimal("1.00"), t(2020, 1, 1, 9 + i)) for i in range(9)]
+    os.mkdir(f"{folder}/invoice.parquet")
+    if files:
+        spark.createDataFrame(rows, INVOICE).repartition(files).write.mode("append").parquet(f"{folder}/invoice.parquet")
+    got = sorted((r.hour_start.hour, r.invoices) for r in st.stream_hourly_revenue_watermark(spark, folder, _out()).collect())
+    assert got == ([(8 + i, 1) for i in range(6)] if files else [])
