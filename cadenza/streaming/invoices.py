@@ -173,7 +173,7 @@ def stream_late_invoice_alerts(spark: SparkSession, source: str, out_dir: str |
     sink = f"{out}/alerts"
     alerts = late_alerts(read_feed(spark, source, INVOICE, glob, files_per_batch), hours)
     _drain(alerts.writeStream.outputMode("append").format("parquet").option("path", sink), f"{out}/_checkpoint", stop_after_batches)
-    return spark.read.parquet(sink)
+    return spark.read.schema("invoice_id bigint, customer_id bigint, invoice_date timestamp_ntz, loaded_at timestamp_ntz, delay_hours bigint").parquet(sink)
 
 
 # ---------------------------------------------------------------- stream_hourly_revenue_watermark

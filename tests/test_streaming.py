@@ -173,3 +173,14 @@ def test_hourly_revenue_of_a_table_kept_as_a_folder(spark, files):
         spark.createDataFrame(rows, INVOICE).repartition(files).write.mode("append").parquet(f"{folder}/invoice.parquet")
     got = sorted((r.hour_start.hour, r.invoices) for r in st.stream_hourly_revenue_watermark(spark, folder, _out()).collect())
     assert got == ([(8 + i, 1) for i in range(6)] if files else [])
+
+
+@pytest.mark.parametrize("days", [0, 2])
+def test_late_alerts_of_a_table_kept_as_a_folder(spark, days):
+    # made-up invoices, loaded on the day of sale or two days later
+    t = dt.datetime
+    folder = tempfile.mkdtemp(prefix="cadenza-feed-")
+    rows = [(i, 1, t(2020, 1, 1, i), "a", "c", None, "X", None, decimal.Decimal("1.00"), t(2020, 1, 1 + days, i)) for i in range(4)]
+    spark.createDataFrame(rows, INVOICE).repartition(2).write.parquet(f"{folder}/invoice.parquet")
+    got = sorted((r.invoice_id, r.delay_hours) for r in st.stream_late_invoice_alerts(spark, folder, _out()).collect())
+    assert got == ([(i, 48) for i in range(4)] if days else [])
