@@ -32,9 +32,12 @@ def distinct_lines_of(s: Store) -> DataFrame:
     """One stored line per invoice_line_id (copies share an id and are identical).
 
     Copies share their invoice too, so lines are shuffled by ``invoice_id`` only, and a join or
-    grouping on it needs no further shuffle.
+    grouping on it needs no further shuffle or sort.  Copies are found by sorting, which takes a
+    fraction of the memory of a hash table of all lines and spills piece by piece.
     """
-    return s.invoice_line.repartition("invoice_id").dropDuplicates(["invoice_id", "invoice_line_id"])
+    copies = Window.partitionBy("invoice_id", "invoice_line_id").orderBy("invoice_line_id")
+    lines = s.invoice_line.repartition("invoice_id").withColumn("_copy", F.row_number().over(copies))
+    return lines.where("_copy = 1").drop("_copy")
 
 
 def _int_div(a, b: int):

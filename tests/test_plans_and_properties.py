@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.ranking import rows_before
 from cadenza.plans import affinity, approx, quality, reports, sales, staff
+from cadenza.store import open_store
 from tests.oracle import assert_same_rows, rows_of_spark
 
 LAZY = list(reports.REPORTS) + [
@@ -109,3 +110,10 @@ def test_rows_before_with_weights_and_a_hot_value(spark):
         weights[v] = weights.get(v, 0) + w
     for v in weights:
         assert got[v] == sum(w for u, w in weights.items() if u < v)
+
+
+def test_repeated_lines_are_found_without_a_hash_table_of_all_lines(spark, sf01):
+    s = open_store(spark, sf01)
+    lines = sales.distinct_lines_of(s)
+    assert "Aggregate" not in plan_of(lines)
+    assert lines.count() == s.invoice_line.select("invoice_line_id").distinct().count()
