@@ -19,5 +19,8 @@ def latest_per_key(df: DataFrame, key: str, version: str, first: bool = False) -
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` where rows sharing a key are copies (a partial-aggregating hash distinct)."""
-    return df.dropDuplicates([key])
+    """One row per ``key`` where rows sharing a key are copies.
+
+    Copies are found by sorting, which takes less memory than a hash table of all rows.
+    """
+    return latest_per_key(df.repartition(key), key, key)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadenza.operators.ranking import rows_before
+from cadenza.operators.versions import one_per_key
 from cadenza.plans import affinity, approx, quality, reports, sales, staff
 from cadenza.store import open_store
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -114,6 +115,6 @@ def test_rows_before_with_weights_and_a_hot_value(spark):
 
 def test_repeated_lines_are_found_without_a_hash_table_of_all_lines(spark, sf01):
     s = open_store(spark, sf01)
-    lines = sales.distinct_lines_of(s)
-    assert "Aggregate" not in plan_of(lines)
-    assert lines.count() == s.invoice_line.select("invoice_line_id").distinct().count()
+    for lines in (sales.distinct_lines_of(s), one_per_key(s.invoice_line, "invoice_line_id")):
+        assert "Aggregate" not in plan_of(lines)
+        assert lines.count() == s.invoice_line.select("invoice_line_id").distinct().count()
