@@ -25,7 +25,7 @@ from cadenza.store import Store, open_store
 
 def current_invoices_of(s: Store) -> DataFrame:
     """The current version of each invoice: greatest loaded_at per invoice_id."""
-    return latest_per_key(s.invoice, "invoice_id", "loaded_at")
+    return latest_per_key(s.by_invoice("invoice"), "invoice_id", "loaded_at")
 
 
 def distinct_lines_of(s: Store) -> DataFrame:
@@ -36,7 +36,7 @@ def distinct_lines_of(s: Store) -> DataFrame:
     fraction of the memory of a hash table of all lines and spills piece by piece.
     """
     copies = Window.partitionBy("invoice_id", "invoice_line_id").orderBy("invoice_line_id")
-    lines = s.invoice_line.repartition("invoice_id").withColumn("_copy", F.row_number().over(copies))
+    lines = s.by_invoice("invoice_line").withColumn("_copy", F.row_number().over(copies))
     return lines.where("_copy = 1").drop("_copy")
 
 
@@ -476,6 +476,7 @@ def customer_lifetime_summary(spark: SparkSession, tables) -> DataFrame:
         distinct_lines_of(s)
         .select("invoice_id", "track_id", "quantity")
         .join(cur.select("invoice_id", "customer_id"), "invoice_id")
+        .repartition(s.sales_tasks, "customer_id", "track_id")
         .groupBy("customer_id", "track_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
     )
@@ -690,6 +691,7 @@ def album_buyer_depth(spark: SparkSession, tables) -> DataFrame:
         .select("invoice_id", "track_id")
         .join(current_invoices_of(s).where(F.col("customer_id").isNotNull()).select("invoice_id", "customer_id"), "invoice_id")
         .select("customer_id", "track_id")
+        .repartition(s.sales_tasks, "customer_id", "track_id")
         .distinct()
     )
     track_album = s.track.where(F.col("album_id").isNotNull()).select("track_id", "album_id").distinct()

@@ -7,11 +7,14 @@ A job takes ``tables``, either a folder holding ``<name>.parquet`` for each tabl
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.schema import FIXED_SIZE, SIDE_TABLES, TABLES
 
+LINES_PER_TASK = 500_000
+
 
 class Store:
     """Named tables of one data set.  Reading is lazy; each table is scanned with its declared schema.
@@ -55,6 +58,18 @@ class Store:
             raise ValueError(f"{name} is not a fixed-size table")
         return self.table(name)
 
+    @cached_property
+    def sales_tasks(self) -> int:
+        """Tasks among which shuffles of all sales are dealt: the more lines, the more tasks, so that none holds more.
+
+        Counting the lines reads the footers of their files only.
+        """
+        return max(self.spark.sparkContext.defaultParallelism, -(-self.invoice_line.count() // LINES_PER_TASK))
+
+    def by_invoice(self, name: str) -> DataFrame:
+        """``invoice`` or ``invoice_line``, shuffled by invoice_id, so that joining the two needs no other shuffle."""
+        return self.table(name).repartition(self.sales_tasks, "invoice_id")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)

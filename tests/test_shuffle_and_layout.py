@@ -7,6 +7,7 @@ from decimal import Decimal as D
 from cadenza.operators.skew import join_shared
 from cadenza.plans import approx, layout, loading, quality, sales
 from cadenza.sources.tables import csv_store
+from cadenza.store import Store
 from tests.test_report_edges import inv, line, rows, shopper, store
 
 
@@ -75,3 +76,9 @@ def test_csv_files_may_have_other_names_or_be_missing(spark, tmp_path):
     (tmp_path / "customer.csv").write_text(",".join(columns) + "\n" + ",".join("1" if c.endswith("id") else "x" for c in columns) + "\n")
     s = csv_store(spark, str(tmp_path), files={"shopper": "customer.csv"})
     assert s.shopper.count() == 1
+
+
+def test_more_sales_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cadenza.store.LINES_PER_TASK", 10)
+    lines = spark.range(1000).selectExpr("id AS invoice_line_id", "id AS invoice_id", "id AS track_id", "1.00BD AS unit_price", "1 AS quantity")
+    assert sales.distinct_lines_of(Store(spark, frames={"invoice_line": lines})).rdd.getNumPartitions() == 100
