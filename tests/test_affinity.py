@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from cadenza.operators.graph import connected_components
-from cadenza.operators.pairs import co_occurring_pairs
+from cadenza.operators.pairs import co_occurring_pairs, linked_components
 from cadenza.plans import affinity
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -87,3 +87,20 @@ def test_playlist_pairs_through_heavy_groups_match_sql(spark, data_root, limit):
     )
     assert want
     assert_same_rows(rows_of_spark(got), want, "playlist pairs")
+
+
+def test_linked_items_are_never_paired_again(spark):
+    """Items 1 to 4 are linked in a chain; with their component given, only pairs with item 9 are left."""
+    rows = [(g, i) for g in range(6) for i in (1, 2, 3, 4, 9)]
+    members = spark.createDataFrame(rows, "g long, i long").selectExpr("*", "if(i = 9, 9, 1) AS component")
+    pairs = co_occurring_pairs(members, "g", "i", 5, apart="component").collect()
+    assert sorted((p.item_a, p.item_b, p["count"]) for p in pairs) == [(1, 9, 6), (2, 9, 6), (3, 9, 6), (4, 9, 6)]
+
+
+def test_linked_components_equal_those_of_all_pairs(spark):
+    rng = random.Random(5)
+    rows = [(g, 100 * (g % 3) + min(rng.randrange(40), rng.randrange(40))) for g in range(150) for _ in range(6)]
+    members = spark.createDataFrame(rows, "g long, i long")
+    links = co_occurring_pairs(members, "g", "i", 4)
+    expected = {tuple(r) for r in connected_components(links, "item_a", "item_b").collect()}
+    assert expected and {tuple(r) for r in linked_components(members, "g", "i", 4).collect()} == expected
