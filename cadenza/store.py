@@ -62,9 +62,14 @@ class Store:
     def sales_tasks(self) -> int:
         """Tasks among which shuffles of all sales are dealt: the more lines, the more tasks, so that none holds more.
 
-        Counting the lines reads the footers of their files only.
+        Counting the lines reads the footers of their files only.  A store built from DataFrames
+        may have no lines; then its invoices count.
         """
-        return max(self.spark.sparkContext.defaultParallelism, -(-self.invoice_line.count() // LINES_PER_TASK))
+        try:
+            sales = self.table("invoice_line")
+        except ValueError:
+            sales = self.table("invoice")
+        return max(self.spark.sparkContext.defaultParallelism, -(-sales.count() // LINES_PER_TASK))
 
     def by_invoice(self, name: str) -> DataFrame:
         """``invoice`` or ``invoice_line``, shuffled by invoice_id, so that joining the two needs no other shuffle."""
