@@ -38,7 +38,7 @@ def approx_distinct_buyers_per_genre(spark: SparkSession, tables) -> DataFrame:
         .distinct()
     )
     return (
-        join_shared(pairs, s.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id"), "track_id", "customer_id")
+        join_shared(pairs, s.track.where(F.col("genre_id").isNotNull()).select("track_id", "genre_id"), "track_id", "customer_id", counted=s.invoice_line)
         .groupBy("genre_id")
         .agg(_distinct_estimate("customer_id").alias("buyers_estimate"))
         .orderBy("genre_id")

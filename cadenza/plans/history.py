@@ -112,7 +112,7 @@ def genre_purchase_sequences(spark: SparkSession, tables, min_share: float = 0.1
     for length in range(2, max_length + 1):
         growing = reached.join(known.select("genres"), "genres", "left_semi")
         longer = (
-            join_shared(purchases, growing, "customer_id", "sold_at")
+            join_shared(purchases, growing, "customer_id", "sold_at", counted=bought)
             .where(F.col("sold_at") > F.col("at"))
             .groupBy("customer_id", F.concat("genres", F.array("genre_id")).alias("genres"))
             .agg(F.min("sold_at").alias("at"))

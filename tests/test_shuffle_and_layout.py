@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal as D
 
-from cadenza.operators.skew import join_shared
+from cadenza.operators.skew import copies_per_share, frequent_keys, join_shared
 from cadenza.plans import approx, layout, loading, quality, sales
 from cadenza.sources.tables import csv_store
 from cadenza.store import Store
@@ -65,6 +65,17 @@ def test_shared_join_equals_plain_join(spark):
         assert sorted(map(str, join_shared(left, right, "k", "id", how).collect())) == sorted(map(str, want.collect()))
 
 
+def test_shared_join_repeats_only_what_frequent_keys_need(spark):
+    left = spark.createDataFrame([(i, 1 if i < 25 else i) for i in range(100)] + [(i, None) for i in range(100, 130)], "id int, k int")
+    right = spark.createDataFrame([(i, f"v{i}") for i in range(1, 90)] + [(None, "none")], "k int, v string")
+    copies = copies_per_share(right, frequent_keys(left, "k", 10), "k")
+    assert copies.count() == 90 + 2  # key 1 has 25 rows, so three shares
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = sorted(map(str, left.join(right, "k", how).collect()))
+        assert sorted(map(str, join_shared(left, right, "k", "id", how, rows_per_share=10).collect())) == want
+        assert sorted(map(str, join_shared(left, right, "k", "id", how, counted=right, rows_per_share=10).collect())) == want
+
+
 def test_mean_tracks_per_invoice(spark):
     s = store(spark, invoice_line=[line(1, 1, 1, qty=2), line(2, 1, 1, qty=3), line(3, 2, 1), line(4, 3, 1), line(5, 4, 1, qty=None)])
     assert rows(sales.mean_tracks_per_invoice(spark, s)) == [(3, 7, D("2.33"))]
