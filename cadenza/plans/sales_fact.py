@@ -33,8 +33,8 @@ def build_sales_fact(spark: SparkSession, tables, out_dir: str | None = None) ->
         "invoice_id", "customer_id", F.to_date("invoice_date").alias("sale_date"), "billing_country"
     )
     shoppers = s.shopper.select("customer_id", F.col("country").alias("customer_country"))
-    sold = lines.join(join_shared(invoices, shoppers, "customer_id", "invoice_id", "left"), "invoice_id")
-    fact = join_shared(sold, catalogue, "track_id", "invoice_line_id", "left").select(
+    sold = lines.join(join_shared(invoices, shoppers, "customer_id", "invoice_id", "left", counted=s.invoice), "invoice_id")
+    fact = join_shared(sold, catalogue, "track_id", "invoice_line_id", "left", counted=s.invoice_line).select(
         "invoice_line_id", "invoice_id", "customer_id", "sale_date", "billing_country", "customer_country",
         "track_id", "track_name", "album_id", "album_title", "artist_id", "artist_name", "genre", "media_type",
         "quantity", "unit_price", (F.col("unit_price") * F.col("quantity")).cast("decimal(22,2)").alias("amount"),
