@@ -63,7 +63,7 @@ JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def order_documents(spark: SparkSession, tables, out_dir: str | None = None) -> DataFrame:
-    """One nested document per invoice with its lines, written as JSON and read back.
+    """One nested document per invoice with its lines, written as gzipped JSON lines and read back.
 
     Each document is the current version of an invoice and lists its distinct lines by id; an
     invoice without lines has an empty list.  The files are read back and compared with what was
@@ -76,7 +76,7 @@ def order_documents(spark: SparkSession, tables, out_dir: str | None = None) ->
     documents = current_invoices_of(s).select(*INVOICE.names).join(lines, "invoice_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
     documents.write.parquet(f"{out}/documents")
     stored = spark.read.parquet(f"{out}/documents")
-    stored.write.options(**JSON).json(f"{out}/json")
+    stored.write.options(**JSON, compression="gzip").json(f"{out}/json")
     returned = spark.read.schema(stored.schema).options(**JSON, mode="FAILFAST").json(f"{out}/json")
 
     def digest(df: DataFrame) -> tuple:
