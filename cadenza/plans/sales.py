@@ -64,8 +64,10 @@ def revenue_rollup_country_genre_year(spark: SparkSession, tables) -> DataFrame:
             ),
             "invoice_id",
         )
+        .repartition(s.sales_tasks, "country", "yr", "track_id")
         .groupBy("country", "yr", "track_id")
         .agg(F.sum("quantity").alias("u"), F.sum("rev").alias("r"))
+        .repartition(s.sales_tasks, "track_id")
     )
     base = (
         per_track.join(s.track.select("track_id", "genre_id"), "track_id")
