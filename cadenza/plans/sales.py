@@ -682,8 +682,8 @@ def album_buyer_depth(spark: SparkSession, tables) -> DataFrame:
 
     A shopper bought a track when a de-duplicated line of one of their current invoices names
     it; lines without a track and invoices without a shopper are left out.  Purchases are
-    reduced to distinct (shopper, track) before they meet the catalogue and counted per
-    (shopper, album) before the per-album totals, so neither the best-selling track nor the
+    reduced to distinct (shopper, track) before they meet the catalogue, counted per
+    (shopper, album) and then per (album, number of tracks) before the per-album totals, so neither the best-selling track nor the
     biggest shopper is ever expanded.
     """
     s = open_store(spark, tables)
@@ -699,18 +699,21 @@ def album_buyer_depth(spark: SparkSession, tables) -> DataFrame:
     track_album = s.track.where(F.col("album_id").isNotNull()).select("track_id", "album_id").distinct()
     sizes = track_album.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks"))
     per_buyer = (
-        join_shared(bought, track_album, "track_id", "customer_id")
+        join_shared(bought, track_album, "track_id", "customer_id", counted=s.invoice_line)
+        .repartition(s.sales_tasks, "customer_id", "album_id")
         .groupBy("customer_id", "album_id")
         .agg(F.count(F.lit(1)).alias("k"))
     )
+    per_depth = per_buyer.groupBy("album_id", "k").agg(F.count(F.lit(1)).alias("n"))
+    buyers = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
     titles = s.album.groupBy("album_id").agg(F.min("title").alias("album_title"))
     return (
-        per_buyer.join(sizes, "album_id")
+        per_depth.join(sizes, "album_id")
         .groupBy("album_id", "tracks")
         .agg(
-            F.count(F.lit(1)).alias("buyers"),
-            F.count_if(F.col("k") >= 2).alias("multi_track_buyers"),
-            F.count_if(F.col("k") == F.col("tracks")).alias("complete_buyers"),
+            F.sum("n").alias("buyers"),
+            buyers(F.col("k") >= 2).alias("multi_track_buyers"),
+            buyers(F.col("k") == F.col("tracks")).alias("complete_buyers"),
         )
         .join(titles, "album_id", "left")
         .select(

@@ -93,3 +93,11 @@ def test_more_sales_are_dealt_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr("cadenza.store.LINES_PER_TASK", 10)
     lines = spark.range(1000).selectExpr("id AS invoice_line_id", "id AS invoice_id", "id AS track_id", "1.00BD AS unit_price", "1 AS quantity")
     assert sales.distinct_lines_of(Store(spark, frames={"invoice_line": lines})).rdd.getNumPartitions() == 100
+
+
+def test_grouped_sales_meet_the_tracks_in_as_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cadenza.store.LINES_PER_TASK", 1)
+    s = store(spark, invoice=[inv(1, 1, "5")], invoice_line=[line(i, 1, 1) for i in range(37)], track=[dict(track_id=1, album_id=1, genre_id=1)], genre=[dict(genre_id=1, name="G")])
+    for report, dealings in ((sales.revenue_rollup_country_genre_year, 4), (sales.album_buyer_depth, 4)):
+        plan = report(spark, s)._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("RepartitionByExpression" in x and x.rstrip().endswith(", 37") for x in plan.splitlines()) == dealings
