@@ -8,28 +8,11 @@ from pyspark.sql import functions as F
 from cadenza.operators import merge
 from cadenza.schema import INVOICE_FEED, INVOICE_LINE
 from cadenza.session import new_run_dir
-from cadenza.streaming.invoices import _drain, _run_batches, read_feed
+from cadenza.streaming.invoices import _run_batches, read_appended, read_feed
 
 BUYER = "invoice_id long, customer_id long, invoice_date timestamp_ntz, billing_country string"
 JOINED = "invoice_line_id long, invoice_id long, customer_id long, invoice_date timestamp_ntz, billing_country string, track_id long, amount decimal(22,2)"
-
-
-def keep_first_deliveries(spark: SparkSession, invoices: str, out: str, files_per_batch: int | None, stop_after_batches: int | None) -> None:
-    """Append the first delivery of every invoice that arrives to ``first_invoices``.
-
-    The state holds the earliest row of each invoice, so the work of a batch follows the batch.
-    An invoice that is delivered again is written again with its first values.
-    """
-    feed = read_feed(spark, invoices, INVOICE_FEED, files_per_batch=files_per_batch)
-    number = F.regexp_extract(F.col("_metadata.file_path"), r"_(\d+)\.parquet", 1)  # orders deliveries with equal times
-    order = F.struct("loaded_at", number.alias("delivery"))
-    row = F.struct("customer_id", "invoice_date", "billing_country")
-    firsts = feed.select("invoice_id", order.alias("at"), row.alias("row")).groupBy("invoice_id").agg(F.min_by("row", "at").alias("row"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.write_snapshot(spark, batch.select("invoice_id", "row.*"), f"{out}/first_invoices", batch_id + 1)
-
-    _run_batches(firsts, f"{out}/_invoices", handle, "update", stop_after_batches)
+COLUMNS = [column.split()[0] for column in JOINED.split(", ")]
 
 
 def stream_join_invoice_lines(
@@ -38,25 +21,49 @@ def stream_join_invoice_lines(
 ) -> DataFrame:
     """Give every sold line the buyer, date and country of its invoice, once both have arrived.
 
-    Both streams are kept in the state of the join without a time limit: a line waits for its
-    invoice, and an invoice for later lines, however long that takes.  Repeated lines count once,
-    and what counts of an invoice is its first delivery.  Joined lines are appended to
-    ``joined_lines`` under ``out_dir``; a restarted run goes on where the last one stopped, and
-    each line lands once.
+    What has arrived of both streams is kept in tables under ``out_dir`` without a time limit, so
+    a line waits for its invoice, and an invoice for later lines, however long that takes.  Every
+    batch is joined with what arrived before it on the other side.  Repeated lines count once, and
+    what counts of an invoice is its first delivery.  The lines are appended to ``joined_lines``,
+    where those without an invoice so far are marked as ``waiting``; a restarted run goes on where
+    the last one stopped, and each line is joined once.
 
     ``invoices`` and ``lines`` are patterns for the files or folders of the streams under ``source``.  Invoice
     files are read in order of their age.  Returns (invoice_line_id, invoice_id, customer_id,
     invoice_date, billing_country, track_id, amount).
     """
     out = (out_dir or new_run_dir(spark, "stream_join_invoice_lines")).rstrip("/")
-    keep_first_deliveries(spark, f"{source}/{invoices}", out, files_per_batch, stop_after_batches)
-    known = spark.readStream.schema(BUYER).parquet(f"{out}/first_invoices/v=*").dropDuplicates(["invoice_id"])
-    amount = (F.col("unit_price") * F.col("quantity")).cast("decimal(22,2)").alias("amount")
-    sold = read_feed(spark, f"{source}/{lines}", INVOICE_LINE, files_per_batch=files_per_batch).dropDuplicates(["invoice_line_id"])
-    joined = sold.join(known, "invoice_id").select("invoice_line_id", "invoice_id", "customer_id", "invoice_date", "billing_country", "track_id", amount)
-    sink = f"{out}/joined_lines"
-    _drain(joined.writeStream.outputMode("append").format("parquet").option("path", sink), f"{out}/_joined", stop_after_batches)
-    return spark.read.schema(JOINED).parquet(sink)
+    firsts, joined = f"{out}/first_invoices", f"{out}/joined_lines"  # invoices fill the even numbers of joined_lines, lines the odd ones
+
+    def arrived_lines() -> DataFrame:
+        return read_appended(spark, joined, f"{JOINED}, waiting boolean")
+
+    def take_invoices(batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        delivery = F.regexp_extract("file", r"_(\d+)\.parquet", 1)  # orders deliveries with equal times
+        row = F.struct("customer_id", "invoice_date", "billing_country")
+        first = batch.groupBy("invoice_id").agg(F.min_by(row, F.struct("loaded_at", delivery)).alias("row")).select("invoice_id", "row.*")
+        known = read_appended(spark, firsts, BUYER).select("invoice_id")
+        merge.write_snapshot(spark, first.join(known, "invoice_id", "left_anti"), firsts, number)
+        new = spark.read.schema(BUYER).parquet(dict(merge.committed(spark, firsts))[number])
+        waiting = arrived_lines().where("waiting").select("invoice_line_id", "invoice_id", "track_id", "amount")
+        merge.write_snapshot(spark, waiting.join(new, "invoice_id").select(*COLUMNS, F.lit(False).alias("waiting")), joined, 2 * number)
+
+    def take_lines(batch: DataFrame, batch_id: int) -> None:
+        amount = (F.col("unit_price") * F.col("quantity")).cast("decimal(22,2)").alias("amount")
+        sold = batch.dropDuplicates(["invoice_line_id"]).select("invoice_line_id", "invoice_id", "track_id", amount)
+        new = sold.join(arrived_lines().select("invoice_line_id"), "invoice_line_id", "left_anti")
+        # an invoice batch that was stopped half-way finds these lines waiting when it is taken in again
+        whole = {number // 2 for number, _ in merge.committed(spark, joined) if number % 2 == 0}
+        folders = [folder for number, folder in merge.committed(spark, firsts) if number in whole]
+        known = spark.read.schema(BUYER).parquet(*folders) if folders else spark.createDataFrame([], BUYER)
+        found = new.join(known.withColumn("found", F.lit(True)), "invoice_id", "left")
+        merge.write_snapshot(spark, found.select(*COLUMNS, F.col("found").isNull().alias("waiting")), joined, 2 * batch_id + 1)
+
+    feed = read_feed(spark, f"{source}/{invoices}", INVOICE_FEED, files_per_batch=files_per_batch).select("*", F.col("_metadata.file_path").alias("file"))
+    _run_batches(feed, f"{out}/_invoices", take_invoices, stop_after_batches=stop_after_batches)
+    _run_batches(read_feed(spark, f"{source}/{lines}", INVOICE_LINE, files_per_batch=files_per_batch), f"{out}/_lines", take_lines, stop_after_batches=stop_after_batches)
+    return arrived_lines().where("not waiting").select(*COLUMNS)
 
 
 STREAM_JOIN_INVOICE_LINES_SQL = """

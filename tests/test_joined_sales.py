@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from cadenza.operators import merge
 from cadenza.schema import INVOICE_FEED, INVOICE_LINE
 from cadenza.streaming import joined_sales
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -47,3 +48,29 @@ def test_either_stream_may_be_ahead(spark):
     want = [(10, 5, D("0.99")), (11, 5, None), (13, 5, D("0.99")), (20, 7, D("1.98")), (21, 7, D("0.99"))]
     assert joined() == want
     assert joined() == want
+
+
+def test_streams_wait_in_tables_and_resume_half_way(spark, monkeypatch):
+    # made-up sales: the run stops after storing the invoices and before joining them
+    source, out = tempfile.mkdtemp(prefix="cadenza-feeds-"), tempfile.mkdtemp(prefix="cadenza-joined-")
+    write_snapshot = merge.write_snapshot
+
+    def arrive(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+
+    def stop_before_joining(spark, df, table_dir, number):
+        if table_dir.endswith("joined_lines"):
+            raise RuntimeError("stopped")
+        return write_snapshot(spark, df, table_dir, number)
+
+    arrive("line_1", [(10, 1, None, D("0.99"), 1)], INVOICE_LINE)
+    arrive("invoice_feed_1", [(2, 7, T(2024, 1, 1), None, "X", D("1.00"), T(2024, 1, 1))], INVOICE_FEED)
+    assert joined_sales.stream_join_invoice_lines(spark, source, out, lines="line_*.parquet").count() == 0
+    arrive("invoice_feed_2", [(1, 5, T(2024, 1, 2), None, "X", D("1.00"), T(2024, 1, 2))], INVOICE_FEED)
+    arrive("line_2", [(11, 1, None, D("0.99"), 2)], INVOICE_LINE)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(merge, "write_snapshot", stop_before_joining)
+        joined_sales.stream_join_invoice_lines(spark, source, out, lines="line_*.parquet")
+    found = joined_sales.stream_join_invoice_lines(spark, source, out, lines="line_*.parquet")
+    assert sorted((r.invoice_line_id, r.customer_id, r.amount) for r in found.collect()) == [(10, 5, D("0.99")), (11, 5, D("1.98"))]
+    assert not [path for path, folders, _ in os.walk(out) if "state" in folders]  # nothing of the streams is held in memory
