@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.common import UPPER, saved
 
 LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
-find_runs = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+").findall  # A-Z, a-z and U+00C0 to U+00FF in UTF-8
+find_runs = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\xbf])++").findall  # A-Z, a-z and U+00C0 to U+00FF in UTF-8
 LETTERS = 32  # coordinates; letters whose code points agree modulo 32 share one
 TREE = 400_000  # letters of the words in one tree
 LEAF = 8  # words

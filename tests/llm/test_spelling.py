@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -59,3 +60,8 @@ def test_counts_take_whole_texts(spark):
 def test_empty_tables(spark):
     nothing = spelling.word_counts(spark.createDataFrame([], SCHEMA))
     assert spelling.spelling_variants(nothing).collect() == []
+
+
+def test_runs_of_latin_letters():
+    text = "Été, naïve-ly x1Ÿ ÿÀ\u0100b ß÷×"
+    assert [run.decode() for run in spelling.find_runs(text.encode())] == re.findall("[A-Za-z\u00c0-\u00ff]+", text)
