@@ -99,6 +99,13 @@ class ToxicityModel:
         shares[at] = np.repeat(1 / groups, groups)
         return WordParts(rows, shares, begin, count)
 
+    def parts_of_many(self, words: list[str], at_once: int = 20_000) -> WordParts:
+        """The same as ``parts``, in slices, as its intermediate results take many times the memory of the words."""
+        slices = [self.parts(words[i : i + at_once]) for i in range(0, len(words), at_once)] or [self.parts([])]
+        size = np.concatenate([s.size for s in slices])
+        rows = np.concatenate([s.rows.astype(np.int32) for s in slices])
+        return WordParts(rows, np.concatenate([s.shares for s in slices]), np.cumsum(size) - size, size)
+
     def vectors(self, parts: WordParts, words: np.ndarray) -> np.ndarray:
         at, first = parts.of(words)
         return np.add.reduceat(self.embedding[parts.rows[at]] * parts.shares[at, None], first)
@@ -131,9 +138,9 @@ def train(texts: list[str], labels: list[int], steps: int = 1200, batch: int = 1
     empty = len(model.embedding) - 1
     known: dict[str, int] = {}
     docs = [np.array([known.setdefault(w, len(known)) for w in find_words(t.lower())], np.int32) for t in texts]
-    parts = model.parts(list(known))
+    parts = model.parts_of_many(list(known))
     nothing = len(known)  # the empty word, with one part
-    parts = WordParts(np.append(parts.rows, empty), np.append(parts.shares, np.float32(1)), np.append(parts.begin, len(parts.rows)), np.append(parts.size, 1))
+    parts = WordParts(np.append(parts.rows, np.int32(empty)), np.append(parts.shares, np.float32(1)), np.append(parts.begin, len(parts.rows)), np.append(parts.size, 1))
     gap = [nothing] * PAD
     docs = [np.append(words, np.array(gap, np.int32)) for words in docs]
     y = np.array(labels, np.float32)

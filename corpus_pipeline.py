@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import decontamination, line_dedup, sentencepieces, simhash, toxicity
-from cadenza.llm.common import saved, table
+from cadenza.llm.common import saved, small_enough, table
 
 
 EVIDENCE = 8  # equal words from which a benchmark passage makes a document unusable; shorter ones occur by chance
@@ -63,8 +63,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     """Leave out documents that contain a passage of the benchmark with at least ``EVIDENCE`` equal words."""
     keyed = with_row_keys(docs)
     found = decontamination.contaminated_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, tables, "benchmark"))
-    found = found.where(F.col("n_equal") >= EVIDENCE).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(found, "row_key", "left_anti").select("row.*")
+    found = saved(found.where(F.col("n_equal") >= EVIDENCE).select(F.col("doc_id").alias("row_key")).distinct(), "contaminated-keys")
+    return keyed.join(small_enough(found), "row_key", "left_anti").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

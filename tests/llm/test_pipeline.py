@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 import corpus_pipeline
+from cadenza.llm import toxicity
 
 NAMES = ("toxic", "toxicity", "n_removed", "row_key", "row", "rest", "kept")  # that the stages use themselves
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in NAMES)
@@ -61,6 +62,24 @@ def test_stages_do_their_work_and_keep_every_column(spark, tables):
     assert LINE in left[102] and LINE not in left[103]
 
 
+def test_contaminated_documents_are_left_out_without_moving_the_others(spark, tables, capsys):
+    left = corpus_pipeline.drop_contaminated(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with documents too large to broadcast
+    try:
+        left.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert 104 not in {r.doc_id for r in left.collect()}
+
+
+def test_word_parts_in_slices():
+    model = toxicity.ToxicityModel.new(buckets=100, size=2, filters=1, seed=1)
+    words = [*WORDS, "", "a"]
+    whole, sliced = model.parts(words), model.parts_of_many(words, at_once=7)
+    assert all((getattr(whole, name) == getattr(sliced, name)).all() for name in ("rows", "shares", "begin", "size"))
+
+
 def test_whole_run(spark, tables):
     coded = corpus_pipeline.run(spark, tables)
     assert coded.columns == ["doc_id", "ids", "n_pieces", "restored"]
